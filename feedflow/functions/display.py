@@ -63,7 +63,7 @@ def normalize_color(color: Column) -> Column:
 
     Leading and trailing white space and any leading '#' characters are dropped first.
     """
-    digits = F.regexp_replace(F.trim(color), r"^#+", "")
+    digits = F.regexp_replace(F.regexp_replace(color, r"(?U)^\s+|\s+$", ""), r"^#+", "")
     return F.when(digits.rlike(_HEX6), F.concat(F.lit("#"), F.lower(digits)))
 
 

@@ -6,8 +6,8 @@ The feed clock defaults to the newest publishedat of the store being served.
 from feedflow.plans.ingest_sql import STORE_AFTER_INGEST_SQL
 
 
-def _time_ago(clock: str) -> str:
-    age = f"(epoch_us({clock}) - epoch_us(publishedat))"
+def _time_ago(clock: str, column: str = "publishedat") -> str:
+    age = f"(epoch_us({clock}) - epoch_us({column}))"
     hours = f"floor({age} / 3600000000.0)"
     return (
         f"CAST(CAST({hours} AS BIGINT) AS VARCHAR) || 'h ' || "
