@@ -1,0 +1,85 @@
+"""Exactly-once outputs for micro-batches, on plain files.
+
+A micro-batch writes each of its outputs to a fresh folder
+`<root>/<name>/epoch=<E>/attempt=<A>` and, only after all of them are
+complete, an empty marker file `<root>/_commits/<E>.<A>`. Readers use, for
+every epoch, the newest committed attempt. A replay after a crash writes a
+new attempt with the same content; a half-written attempt has no marker and
+is never read. Nothing is deleted.
+
+Markers are created and listed through the Hadoop FileSystem of the path,
+so committing costs no Spark job and works on any shared file system.
+"""
+
+from __future__ import annotations
+
+import os
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+COMMITS = "_commits"
+
+
+def new_attempt() -> str:
+    """A sortable id for one attempt at an epoch."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def output_path(root: str, name: str, epoch: int, attempt: str) -> str:
+    return os.path.join(root, name, f"epoch={epoch}", f"attempt={attempt}")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def commit(spark: SparkSession, root: str, epoch: int, attempt: str) -> None:
+    """Mark an attempt complete; called last, after every output of the epoch."""
+    fs, marker = _fs(spark, os.path.join(root, COMMITS, f"{epoch}.{attempt}"))
+    fs.create(marker, False).close()
+
+
+def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """Epoch -> newest committed attempt (one entry per micro-batch, metadata only)."""
+    fs, folder = _fs(spark, os.path.join(root, COMMITS))
+    if not fs.exists(folder):
+        return {}
+    newest: dict[int, str] = {}
+    for status in fs.listStatus(folder):
+        epoch, _, attempt = status.getPath().getName().partition(".")
+        if epoch.lstrip("-").isdigit() and attempt:
+            key = int(epoch)
+            newest[key] = max(newest.get(key, ""), attempt)
+    return newest
+
+
+def committed_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders of output `name` that belong to a committed attempt."""
+    chosen = committed_attempts(spark, root)
+    fs, pattern = _fs(spark, os.path.join(root, name, "epoch=*", "attempt=*"))
+    found = fs.globStatus(pattern) or []
+    paths = []
+    for status in found:
+        attempt_dir = status.getPath()
+        epoch = int(attempt_dir.getParent().getName().split("=", 1)[1])
+        attempt = attempt_dir.getName().split("=", 1)[1]
+        if chosen.get(epoch) == attempt:
+            paths.append(attempt_dir.toString())
+    return sorted(paths)
+
+
+def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Rows of output `name` from committed attempts only, with their epoch."""
+    full = T.StructType(
+        list(schema.fields) + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
+    )
+    paths = committed_paths(spark, root, name)
+    if not paths:
+        return spark.createDataFrame([], full).drop("attempt")
+    base = os.path.join(root, name)
+    return spark.read.schema(full).option("basePath", base).parquet(*paths).drop("attempt")

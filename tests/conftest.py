@@ -1,42 +1,21 @@
-"""Shared fixtures: one local Spark session and DuckDB comparisons over the test tables."""
+"""Shared fixtures: one local Spark session and the test tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import glob
-import math
 import os
 import sys
-import tempfile
-from collections import Counter
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1; it must be given, there is no default."""
-    return os.environ["TEST_DATA_DIR"]
+from helpers import data_root, make_spark
 
 
 @pytest.fixture(scope="session")
 def spark():
-    from pyspark.sql import SparkSession
-
-    checkpoints = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("feedflow-tests")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", checkpoints)
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
+    yield make_spark()
 
 
 @pytest.fixture(scope="session")
@@ -49,49 +28,6 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-def _norm(value):
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if isinstance(value, (bytes, bytearray, memoryview)):
-        return bytes(value)
-    if isinstance(value, list):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def duckdb_rows(sql: str, tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    columns = [d[0] for d in cur.description]
-    return columns, [tuple(_norm(v) for v in row) for row in cur.fetchall()]
-
-
-def spark_rows(df):
-    return df.columns, [tuple(_norm(v) for v in row) for row in df.collect()]
-
-
-def assert_same_rows(df, sql: str, tables_dir: str) -> int:
-    """The DataFrame equals the SQL result as a multiset of rows, with the same column names."""
-    s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duckdb_rows(sql, tables_dir)
-    assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols]
-    s_count, d_count = Counter(s_rows), Counter(d_rows)
-    only_spark = list((s_count - d_count).elements())[:5]
-    only_sql = list((d_count - s_count).elements())[:5]
-    assert not only_spark and not only_sql, f"spark only: {only_spark}\nsql only: {only_sql}"
-    return len(s_rows)
-
-
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def tables(request) -> str:
     """Regular tables, and a small copy with nulls, repeated rows and repeated keys."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 
 from feedflow.plans import feed_jobs, feed_sql, ingest_jobs, ingest_sql
 

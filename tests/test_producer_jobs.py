@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 
 from feedflow.plans import producer_jobs, producer_sql
 

@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows
+from helpers import assert_same_rows, duckdb_rows
 
 from feedflow.plans import ingest_sql, report_jobs, report_sql
 
