@@ -77,6 +77,17 @@ def answered_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+_REQUEST_FIELDS = ["request_id", "poll_round", "category", "country", "page_size", "requested_at"]
+_RESPONSE_FIELDS = ["request_id", "response_id", "attempt", "fetched_at", "http_status", "body", "error"]
+
+
+def answered_source_rows(rows: DataFrame) -> DataFrame:
+    """`answered_requests` over rows of the headline source (request and response columns together)."""
+    requests = rows.select(*_REQUEST_FIELDS).dropDuplicates(["request_id"])
+    responses = rows.where(F.col("response_id").isNotNull()).select(*_RESPONSE_FIELDS)
+    return answered_requests(requests, responses)
+
+
 def fetch_status(answered: DataFrame) -> DataFrame:
     """One row per request: its status, attempts, HTTP status and article count."""
     return answered.select(

@@ -13,8 +13,9 @@ from feedflow.operators import feed as fd
 from feedflow.operators import responses as rs
 from feedflow.plans.ingest_jobs import run_ingest
 from feedflow.schemas import MESSAGE_FIELDS
+from feedflow.sources import headlines
 from feedflow.sources import topic as tp
-from feedflow.sources.tables import read_table
+from feedflow.sources.tables import read_table, table_path
 from feedflow.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -102,3 +103,23 @@ def responses_to_feed(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     )
     store = run_ingest(spark, tp.read_topic_folder(spark, topic_path), None, run_dir)
     return fd.latest_feed(store, as_of=as_of)
+
+
+def headline_live_fetch(spark: SparkSession, tables_dir: str, source_options: dict | None = None) -> DataFrame:
+    """Fetch every request in headline_requests from the headline API in parallel and publish the messages.
+
+    `source_options` configure the `headlines` source (url, api_key_env,
+    timeout, partitions, or a replay transport). Answers are landed before
+    they are parsed: HTTP calls are not repeatable, so a retried task must
+    not change what was already published.
+    """
+    options = {"requests": table_path(tables_dir, "headline_requests"), "transport": "http", **(source_options or {})}
+    headlines.register(spark)
+    run_dir = new_run_dir(spark, "headline_live_fetch")
+    answers_path = os.path.join(run_dir, "answers")
+    spark.read.format("headlines").options(**options).load().write.parquet(answers_path)
+    answered = rs.answered_source_rows(spark.read.parquet(answers_path))
+    topic_path = os.path.join(run_dir, "topic")
+    tp.publish(rs.with_value(rs.unnest_messages(answered)), topic_path)
+    report_unhealthy_categories(rs.fetch_summary(rs.fetch_status(answered)))
+    return published_messages(spark, topic_path).select(*OUTPUT_COLUMNS)

@@ -42,3 +42,4 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return os.path.join(shared_dir(spark), "feedflow", job, uuid.uuid4().hex)
+
