@@ -98,3 +98,32 @@ def topic_to_latest_feed(spark: SparkSession, tables_dir: str, as_of=None) -> Da
         spark, read_topic(spark, tables_dir), read_store(spark, tables_dir), new_run_dir(spark, "topic_to_latest_feed")
     )
     return fd.latest_feed(store, as_of=as_of)
+
+
+def hourly_feed_replay(spark: SparkSession, tables_dir: str, window_hours: int = 24) -> DataFrame:
+    """The latest feed as it stood at every hour boundary of the topic's history.
+
+    The topic is ingested into an empty store with the batch rules; the feed
+    at hour h reflects every arrival batch that started before h, with ages
+    at h.
+    """
+    from feedflow.operators import ingest as ing
+    from feedflow.operators import replay as rp
+    from feedflow.plans.ingest_jobs import kept_store_rows
+
+    run_dir = new_run_dir(spark, "hourly_feed_replay")
+    staged = ing.with_batch_and_reason(ing.decode_topic(read_topic(spark, tables_dir)))
+    kept_store_rows(staged).write.parquet(f"{run_dir}/kept")
+    kept = spark.read.parquet(f"{run_dir}/kept")
+    span = read_topic(spark, tables_dir).agg(
+        F.unix_micros(F.min("arrived_at")).alias("lo"), F.unix_micros(F.max("arrived_at")).alias("hi")
+    ).first()
+    if span.lo is None:
+        return rp.feed_rows(spark.createDataFrame([], "h long, category string, rank long, publishedat timestamp, "
+                                                     "new_id string, title string, description string, "
+                                                     "source string, url string"))
+    hour = rp.HOUR_MICROS
+    first_h, last_h = (span.lo // hour + 1) * hour, (span.hi // hour + 1) * hour
+    rp.display_segments(rp.versions(kept)).write.parquet(f"{run_dir}/segments")
+    segments = spark.read.parquet(f"{run_dir}/segments")
+    return rp.feed_rows(rp.hourly_feeds(segments, first_h, last_h, window_hours=window_hours))

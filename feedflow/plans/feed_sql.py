@@ -3,7 +3,7 @@
 The feed clock defaults to the newest publishedat of the store being served.
 """
 
-from feedflow.plans.ingest_sql import STORE_AFTER_INGEST_SQL
+from feedflow.plans.ingest_sql import _KEPT_ROWS_SQL, STORE_AFTER_INGEST_SQL
 
 
 def _time_ago(clock: str, column: str = "publishedat") -> str:
@@ -78,3 +78,36 @@ SELECT c.category,
        (SELECT max(publishedat) FROM written w WHERE w.category = c.category) AS newest_as_written
 FROM (SELECT DISTINCT category FROM news_articles) c
 """
+
+# Brute force: every hour boundary joined with every row version visible by then.
+HOURLY_FEED_REPLAY_SQL = f"""
+WITH kept AS (
+  SELECT category, publishedat, new_id, title, description, url, source, arrived_at, partition_no, offset_no,
+         CAST(floor(epoch_us(arrived_at) / 600000000.0) AS BIGINT) AS batch_id
+  FROM ({_KEPT_ROWS_SQL})
+), vers AS (
+  SELECT *, (CAST(floor(batch_id * 600 / 3600.0) AS BIGINT) + 1) * 3600 AS from_s FROM kept
+), hours AS (
+  SELECT unnest(range(
+    (CAST(floor(epoch_us(min(arrived_at)) / 3600000000.0) AS BIGINT) + 1) * 3600,
+    (CAST(floor(epoch_us(max(arrived_at)) / 3600000000.0) AS BIGINT) + 1) * 3600 + 1, 3600)) AS h_s
+  FROM topic_records
+), store_at AS (
+  SELECT * FROM (
+    SELECT hours.h_s, vers.*, row_number() OVER (
+        PARTITION BY hours.h_s, category, publishedat, new_id
+        ORDER BY batch_id DESC, arrived_at DESC, partition_no DESC, offset_no DESC) AS v_rn
+    FROM hours JOIN vers ON vers.from_s <= hours.h_s
+  ) WHERE v_rn = 1
+), firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY h_s, category, url ORDER BY publishedat, new_id) AS u_rn FROM store_at
+  ) WHERE u_rn = 1
+)
+SELECT to_timestamp(h_s) AS as_of, category, rank, publishedat, new_id, title, description, source, url,
+       {_time_ago("to_timestamp(h_s)")} AS time_ago
+FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY h_s, category ORDER BY publishedat DESC, new_id ASC) AS BIGINT) AS rank
+  FROM firsts
+) WHERE rank <= 20
+"""

@@ -43,3 +43,14 @@ def test_topic_to_latest_feed_matches_sql(spark, tables):
 
 def test_batch_counts_match_sql(spark, tables):
     assert_same_rows(ingest_jobs.ingest_batch_counts(spark, tables), ingest_sql.INGEST_BATCH_COUNTS_SQL, tables)
+
+
+def test_hourly_replay_matches_brute_force(spark, tables):
+    df = feed_jobs.hourly_feed_replay(spark, tables)
+    assert assert_same_rows(df, feed_sql.HOURLY_FEED_REPLAY_SQL, tables) > 0
+
+
+def test_hourly_replay_is_exact_with_a_short_window(spark, sf0001):
+    # A one-hour window forces most (category, hour) pairs through the exact fallback.
+    df = feed_jobs.hourly_feed_replay(spark, sf0001, window_hours=1)
+    assert_same_rows(df, feed_sql.HOURLY_FEED_REPLAY_SQL, sf0001)
