@@ -10,7 +10,7 @@ triple itself is the ordering key wherever "earliest" or "latest" is asked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.functions.decode import decode_message, parse_published, readable_value
@@ -119,11 +119,14 @@ def to_store_rows(kept: DataFrame) -> DataFrame:
 def position_ids(decoded: DataFrame) -> DataFrame:
     """Number every record of a batch 0, 1, 2, ... in arrival order, rejects included.
 
-    This reproduces positional ids, which restart in every batch. It sorts
-    each batch in one task, so it is meant for parity checks, not scale.
+    This reproduces positional ids, which restart in every batch. The rank is
+    computed by a range-partitioned sort, so a large batch spreads over many
+    tasks instead of being sorted in one.
     """
-    w = Window.partitionBy("batch_id").orderBy(*ARRIVAL_ORDER)
-    return decoded.withColumn("position_id", (F.row_number().over(w) - 1).cast("string"))
+    from feedflow.operators.ranking import with_rank
+
+    ranked = with_rank(decoded, ARRIVAL_ORDER, ["batch_id"], name="_position")
+    return ranked.withColumn("position_id", (F.col("_position") - 1).cast("string")).drop("_position")
 
 
 def upsert(base: DataFrame | None, updates: DataFrame) -> DataFrame:

@@ -86,3 +86,59 @@ SELECT batch_id, to_timestamp(batch_id * 600) AS window_start,
 FROM ({DECODED_TOPIC_SQL})
 GROUP BY batch_id
 """
+
+# Kept rows with positional ids: every record of a batch numbered from 0 in arrival order, rejects included.
+_KEPT_POSITION_ROWS_SQL = f"""
+SELECT category, published_ts AS publishedat, CAST(position_id AS VARCHAR) AS new_id,
+       title, description, url, source, 1 AS src, arrived_at, partition_no, offset_no
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id, url ORDER BY arrived_at, partition_no, offset_no) AS keep_rn
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY arrived_at, partition_no, offset_no) - 1 AS position_id
+    FROM ({DECODED_TOPIC_SQL})
+  ) WHERE reason IS NULL
+) WHERE keep_rn = 1
+"""
+
+
+def _resolved(base: str, kept: str) -> str:
+    return f"""
+SELECT category, publishedat, new_id, title, description, url, source FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY category, publishedat, new_id
+      ORDER BY src DESC, arrived_at DESC NULLS LAST, partition_no DESC, offset_no DESC) AS win_rn
+  FROM (
+    {base}
+    {kept}
+  )
+) WHERE win_rn = 1
+"""
+
+
+_BASE_ROWS = """
+    SELECT category, publishedat, new_id, title, description, url, source,
+           0 AS src, CAST(NULL AS TIMESTAMPTZ) AS arrived_at, CAST(NULL AS INTEGER) AS partition_no,
+           CAST(NULL AS BIGINT) AS offset_no
+    FROM news_articles
+    UNION ALL"""
+
+STORE_AFTER_POSITION_INGEST_SQL = _resolved(_BASE_ROWS, _KEPT_POSITION_ROWS_SQL)
+
+POSITION_ID_COLLISIONS_SQL = f"""
+WITH kept AS ({_KEPT_ROWS_SQL}),
+     by_hash AS ({_resolved("", _KEPT_ROWS_SQL)}),
+     by_position AS ({_resolved("", _KEPT_POSITION_ROWS_SQL)})
+SELECT k.category, k.written,
+       coalesce(h.n, 0) AS stored_url_hash, coalesce(p.n, 0) AS stored_position,
+       coalesce(l.n, 0) AS lost_urls
+FROM (SELECT category, count(*) AS written FROM kept GROUP BY category) k
+LEFT JOIN (SELECT category, count(*) AS n FROM by_hash GROUP BY category) h ON h.category = k.category
+LEFT JOIN (SELECT category, count(*) AS n FROM by_position GROUP BY category) p ON p.category = k.category
+LEFT JOIN (
+  SELECT category, count(*) AS n FROM (
+    SELECT DISTINCT category, url FROM kept
+    EXCEPT
+    SELECT DISTINCT category, url FROM by_position
+  ) GROUP BY category
+) l ON l.category = k.category
+"""
