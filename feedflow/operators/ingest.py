@@ -44,12 +44,28 @@ def arrival_order() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer partitions than cores.
+
+    JSON decoding is CPU-bound; a topic held in a few large files would
+    otherwise decode in a few tasks. Inputs already split into at least as
+    many partitions as the cluster has cores are left as they are, so large
+    topics pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_topic(topic: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per topic record with the decoded message and its parsed time.
 
     Columns: partition_no, offset_no, arrived_at, parsed, the six message
     fields, published_ts (and msg_value when keep_value).
     """
+    if not topic.isStreaming:
+        topic = spread(topic)
     message = decode_message(F.col("msg_value"))
     extra = [F.col("msg_value")] if keep_value else []
     decoded = topic.select(
