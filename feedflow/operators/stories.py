@@ -7,10 +7,13 @@ aggregations only; no group is gathered into one task.
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedflow.operators import ingest as ing
+
 # Titles that say nothing about the story.
 EMPTY_TITLES = ["", "[removed]"]
 
@@ -99,16 +102,30 @@ def near_duplicates(titles: DataFrame, threshold: float = 0.8, min_words: int =
         .groupBy("url", "n")
         .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ranked"))
     )
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)).cast("int") + 1
+    # Bounds in exact integer arithmetic, the threshold as a fraction p / q:
+    # a float ceil(0.8 * 5) or ceil(0.8 / 1.8 * 9) can land one too high.
+    ratio = Fraction(threshold).limit_denominator(10_000)
+    p, q = ratio.numerator, ratio.denominator
+
+    def at_least(size: Column) -> Column:
+        """ceil(t * size)."""
+        return ing.floor_div(size * F.lit(p) + F.lit(q - 1), q)
+
+    prefix_len = (F.col("n") - at_least(F.col("n")) + 1).cast("int")
     prefixes = ordered.select(
-        "url", "n", F.explode(F.slice(F.col("ranked"), 1, prefix_len)).alias("entry")
-    ).select("url", "n", F.col("entry.word").alias("word"))
+        "url", "n", F.posexplode(F.slice(F.col("ranked"), 1, prefix_len)).alias("pos", "entry")
+    ).select("url", "n", "pos", F.col("entry.word").alias("word"))
     a, b = prefixes.alias("a"), prefixes.alias("b")
+    # Overlap needed for Jaccard >= t between sets of sizes x and y: ceil(p (x + y) / (p + q)).
+    needed = ing.floor_div((F.col("a.n") + F.col("b.n")) * F.lit(p) + F.lit(p + q - 1), p + q)
+    # Words still available from the shared word on, in each global order.
+    reachable = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
     candidates = (
         a.join(b, F.col("a.word") == F.col("b.word"))
         .where(F.col("a.url") < F.col("b.url"))
-        .where(F.col("b.n") >= F.ceil(F.col("a.n") * F.lit(threshold)))
-        .where(F.col("a.n") >= F.ceil(F.col("b.n") * F.lit(threshold)))
+        .where(F.col("b.n") >= at_least(F.col("a.n")))
+        .where(F.col("a.n") >= at_least(F.col("b.n")))
+        .where(reachable >= needed)
         .select(F.col("a.url").alias("url_a"), F.col("b.url").alias("url_b"))
         .distinct()
     )

@@ -85,3 +85,16 @@ def test_near_duplicates_on_made_up_titles(spark):
     )
     got = {(r.url_a, r.url_b): round(r.similarity, 4) for r in st.near_duplicates(titles).collect()}
     assert got == {("u1", "u2"): round(5 / 6, 4), ("u1", "u3"): 1.0, ("u2", "u3"): round(5 / 6, 4)}
+
+
+def test_pairs_exactly_at_the_threshold_are_kept(spark):
+    # Made-up titles whose word sets have Jaccard exactly 0.8 (4 of 5, 8 of 10 words shared).
+    titles = spark.createDataFrame(
+        [
+            ("a1", "w1 w2 w3 w4 w5"), ("a2", "w1 w2 w3 w4"),
+            ("b1", "x1 x2 x3 x4 x5 x6 x7 x8 x9"), ("b2", "x1 x2 x3 x4 x5 x6 x7 x8 x10"),
+        ],
+        "url string, title string",
+    )
+    got = {(r.url_a, r.url_b): r.similarity for r in st.near_duplicates(titles).collect()}
+    assert got == {("a1", "a2"): 0.8, ("b1", "b2"): 0.8}
