@@ -79,3 +79,17 @@ def test_single_category_reads_one_partition(spark, tmp_path, tables):
     assert feed.count() <= 20
     unknown = fd.category_feed(read_store_table(spark, path), "no such category")
     assert unknown.count() == 0 and "time_ago" in unknown.columns
+
+
+def test_store_folder_registers_as_a_catalog_table(spark, tmp_path, sf0001):
+    from feedflow.operators.store import create_store_table, write_store
+    from feedflow.sources.tables import read_store
+
+    path = str(tmp_path / "store")
+    write_store(read_store(spark, sf0001), path)
+    name = create_store_table(spark, "articles_test", path)
+    assert create_store_table(spark, "articles_test", path) == name
+    stored = spark.table(name)
+    assert stored.count() == read_store(spark, sf0001).dropDuplicates(["category", "publishedat", "new_id"]).count()
+    categories = {r.category for r in spark.sql(f"SELECT DISTINCT category FROM {name}").collect()}
+    assert categories == {r.category for r in read_store(spark, sf0001).select("category").distinct().collect()}
