@@ -95,7 +95,8 @@ def feed_q1_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_to_latest_feed(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Ingest the whole topic into the store, then serve every category's latest feed."""
     store = run_ingest(
-        spark, read_topic(spark, tables_dir), read_store(spark, tables_dir), new_run_dir(spark, "topic_to_latest_feed")
+        spark, read_topic(spark, tables_dir), read_store(spark, tables_dir), new_run_dir(spark, "topic_to_latest_feed"),
+        counts=False,
     )
     return fd.latest_feed(store, as_of=as_of)
 

@@ -88,16 +88,19 @@ def run_ingest(
     run_dir: str,
     position_ids: bool = False,
     batch_seconds: int = ing.BATCH_SECONDS,
+    counts: bool = True,
 ) -> DataFrame:
     """Ingest a bounded topic into a new store folder; return the stored rows.
 
-    Writes `staged/`, `rejects/`, `batch_counts/` and `store/` under run_dir.
+    Writes `staged/`, `rejects/`, `store/` and, when `counts`, the per-batch
+    record counts `batch_counts/` under run_dir.
     """
     staged_path = os.path.join(run_dir, "staged")
     stage_topic(topic, staged_path, batch_seconds)
     staged = read_staged(spark, staged_path)
     write_rejects(staged, rejects_dir(run_dir))
-    batch_counts(staged).write.mode("errorifexists").parquet(os.path.join(run_dir, "batch_counts"))
+    if counts:
+        batch_counts(staged).write.mode("errorifexists").parquet(os.path.join(run_dir, "batch_counts"))
     store = ing.upsert(base, kept_store_rows(staged, position_ids))
     write_store(store, store_dir(run_dir))
     return read_store_table(spark, store_dir(run_dir))

@@ -108,9 +108,9 @@ def position_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     both, only the ids differ.
     """
     topic = read_topic(spark, tables_dir)
-    by_hash = run_ingest(spark, topic, None, new_run_dir(spark, "position_id_collisions_hash"))
+    by_hash = run_ingest(spark, topic, None, new_run_dir(spark, "position_id_collisions_hash"), counts=False)
     by_position = run_ingest(
-        spark, topic, None, new_run_dir(spark, "position_id_collisions_position"), position_ids=True
+        spark, topic, None, new_run_dir(spark, "position_id_collisions_position"), position_ids=True, counts=False
     )
     staged = ing.with_batch_and_reason(ing.decode_topic(topic))
     kept = kept_store_rows(staged).select("category", "url")
