@@ -58,13 +58,25 @@ def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     return newest
 
 
-def committed_paths(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Folders of output `name` that belong to a committed attempt."""
+def committed_paths(
+    spark: SparkSession, root: str, name: str, by_day: bool = False, days: list[int] | None = None
+) -> list[str]:
+    """Folders of output `name` that belong to a committed attempt.
+
+    Outputs laid out by day (`<name>/day=<D>/epoch=<E>/attempt=<A>`) are
+    listed only for the given days, so a reader of recent days never lists
+    the whole history.
+    """
     chosen = committed_attempts(spark, root)
-    fs, pattern = _fs(spark, os.path.join(root, name, "epoch=*", "attempt=*"))
-    found = fs.globStatus(pattern) or []
+    fs, folder = _fs(spark, os.path.join(root, name))
+    if not fs.exists(folder):
+        return []
+    parts = []
+    if by_day:
+        parts = ["day=*" if days is None else "day={" + ",".join(str(d) for d in days) + "}"]
+    _, pattern = _fs(spark, os.path.join(root, name, *parts, "epoch=*", "attempt=*"))
     paths = []
-    for status in found:
+    for status in fs.globStatus(pattern) or []:
         attempt_dir = status.getPath()
         epoch = int(attempt_dir.getParent().getName().split("=", 1)[1])
         attempt = attempt_dir.getName().split("=", 1)[1]
@@ -73,13 +85,21 @@ def committed_paths(spark: SparkSession, root: str, name: str) -> list[str]:
     return sorted(paths)
 
 
-def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Rows of output `name` from committed attempts only, with their epoch."""
+def read_committed(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    schema: T.StructType,
+    by_day: bool = False,
+    days: list[int] | None = None,
+) -> DataFrame:
+    """Rows of output `name` from committed attempts only, with their epoch (and day when laid out by day)."""
+    extra = [T.StructField("day", T.IntegerType())] if by_day else []
     full = T.StructType(
-        list(schema.fields) + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
+        list(schema.fields) + extra
+        + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
     )
-    paths = committed_paths(spark, root, name)
+    paths = committed_paths(spark, root, name, by_day, days)
     if not paths:
         return spark.createDataFrame([], full).drop("attempt")
-    base = os.path.join(root, name)
-    return spark.read.schema(full).option("basePath", base).parquet(*paths).drop("attempt")
+    return spark.read.schema(full).option("basePath", os.path.join(root, name)).parquet(*paths).drop("attempt")

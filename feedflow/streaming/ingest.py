@@ -4,28 +4,31 @@ Each micro-batch (epoch) is handled by `IngestStream.process`:
 
 1. an empty micro-batch writes nothing;
 2. records are decoded once and cached for the epoch;
-3. rejected records go to the `rejects` output;
-4. accepted records go to the `accepted` log;
-5. for every 600-second arrival batch the epoch touched, the per-batch url
-   dedup is recomputed from the whole `accepted` log of that batch, and the
-   resulting store rows are written as that batch's newest version (`kept`);
-6. the epoch is committed and its record counts are logged. Per-batch
-   counts are read back from the committed logs.
-
-The store is the base store with the newest version of every batch upserted
-on top, the later arrival winning per key. Because a batch is always
-recomputed from all of its records, the final store does not depend on how
-records were split into micro-batches or in which order files arrived; and
-because outputs are committed per attempt (see `epochs`), a replayed epoch
-rewrites the same rows and rejects are counted once.
+3. every record goes to the `records` log with its reject reason; the
+   rejects table is the part of that log with a reason;
+4. for every 600-second arrival batch the epoch touched, the per-batch url
+   dedup is brought up to date: the batch's previous kept rows (the earliest
+   record per url so far) plus this epoch's accepted records, earliest per
+   url again, become the batch's newest version in `kept`;
+5. the epoch is committed and its counts are logged.
+
+Outputs are laid out as `<name>/day=<arrival day>/epoch=<E>/attempt=<A>`,
+so step 4 lists and reads only the days the epoch touched, however long the
+stream has run. The store is the base store with the newest version of
+every batch upserted on top, the later arrival winning per key. Because the
+earliest-per-url choice is associative, the final store does not depend on
+how records were split into micro-batches or in which order files arrived;
+and because outputs are committed per attempt (see `epochs`), a replayed
+epoch rewrites the same rows and rejects are counted once.
 """
 
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -35,11 +38,14 @@ from feedflow.streaming import epochs
 
 log = logging.getLogger(__name__)
 
-ACCEPTED_SCHEMA = T.StructType(
+RECORD_SCHEMA = T.StructType(
     [
         T.StructField("partition_no", T.IntegerType()),
         T.StructField("offset_no", T.LongType()),
         T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("raw_value", T.StringType()),
         T.StructField("title", T.StringType()),
         T.StructField("description", T.StringType()),
         T.StructField("url", T.StringType()),
@@ -47,7 +53,6 @@ ACCEPTED_SCHEMA = T.StructType(
         T.StructField("source", T.StringType()),
         T.StructField("category", T.StringType()),
         T.StructField("published_ts", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 KEPT_SCHEMA = T.StructType(
@@ -65,18 +70,12 @@ KEPT_SCHEMA = T.StructType(
         T.StructField("category", T.StringType()),
     ]
 )
-REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("partition_no", T.IntegerType()),
-        T.StructField("offset_no", T.LongType()),
-        T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("raw_value", T.StringType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("publishedAt", T.StringType()),
-    ]
-)
+REJECT_COLUMNS = [
+    "partition_no", "offset_no", "arrived_at", "batch_id", "reason", "raw_value", "category", "publishedAt",
+]
+_DAY_SECONDS = 86_400
+
+
 class IngestStream:
     """Micro-batch handler and readers for one streaming store folder."""
 
@@ -85,36 +84,36 @@ class IngestStream:
         self.root = root
         self.batch_seconds = batch_seconds
 
-    # -- readers ---------------------------------------------------------
+    def _day(self, batch_id: Column) -> Column:
+        return ing.floor_div(batch_id * F.lit(self.batch_seconds), _DAY_SECONDS).cast("int")
 
-    def accepted_log(self) -> DataFrame:
-        return epochs.read_committed(self.spark, self.root, "accepted", ACCEPTED_SCHEMA)
+    # -- readers ---------------------------------------------------------
 
-    def current_kept(self) -> DataFrame:
-        """Store rows of the newest version of every arrival batch.
+    def records(self) -> DataFrame:
+        return epochs.read_committed(self.spark, self.root, "records", RECORD_SCHEMA, by_day=True).drop("day")
 
-        Every epoch that touches a batch writes at least one kept row for it,
-        so the versions come from the kept rows themselves.
-        """
-        kept = epochs.read_committed(self.spark, self.root, "kept", KEPT_SCHEMA)
+    def kept_versions(self, days: list[int] | None = None) -> DataFrame:
+        """Store rows of the newest version of every arrival batch (of the given days)."""
+        kept = epochs.read_committed(self.spark, self.root, "kept", KEPT_SCHEMA, by_day=True, days=days)
         versions = kept.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
-        return kept.join(versions, ["batch_id", "epoch"]).drop("epoch")
+        return kept.join(versions, ["batch_id", "epoch"]).drop("epoch", "day")
+
+    def current_kept(self) -> DataFrame:
+        return self.kept_versions()
 
     def store(self, base: DataFrame | None) -> DataFrame:
         """The store: `base` with every batch's newest rows upserted on top."""
         return ing.upsert(base, self.current_kept())
 
     def rejects(self) -> DataFrame:
-        return epochs.read_committed(self.spark, self.root, "rejects", REJECT_SCHEMA).drop("epoch")
+        return self.records().where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
     def counts(self) -> DataFrame:
-        """Per arrival batch: records, rejected and accepted, from the committed logs."""
-        acc = self.accepted_log().select("batch_id", F.lit(0).alias("_rejected"))
-        rej = self.rejects().select("batch_id", F.lit(1).alias("_rejected"))
-        return acc.unionByName(rej).groupBy("batch_id").agg(
+        """Per arrival batch: records, rejected and accepted, from the committed log."""
+        return self.records().groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("records"),
-            F.sum("_rejected").cast("long").alias("rejected"),
-            F.sum(1 - F.col("_rejected")).cast("long").alias("accepted"),
+            F.count(F.col("reason")).alias("rejected"),
+            F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
         )
 
     # -- writer ----------------------------------------------------------
@@ -134,10 +133,6 @@ class IngestStream:
 
     def _write_epoch(self, decoded: DataFrame, epoch: int, attempt: str, report_categories: bool) -> list[str] | None:
         spark, root = self.spark, self.root
-
-        def path(name: str) -> str:
-            return epochs.output_path(root, name, epoch, attempt)
-
         acc = F.col("reason").isNull()
         totals = decoded.agg(
             F.count(F.lit(1)).alias("records"),
@@ -149,36 +144,35 @@ class IngestStream:
             log.info("epoch %d: empty, nothing written", epoch)
             return None
 
-        if totals.rejected:
-            decoded.where(~acc).select(
-                "partition_no", "offset_no", "arrived_at", "batch_id", "reason",
-                F.make_valid_utf8(F.col("msg_value").cast("string")).alias("raw_value"),
-                "category", "publishedAt",
-            ).write.parquet(path("rejects"))
+        stamp = [F.lit(epoch).cast("long").alias("epoch"), F.lit(attempt).alias("attempt")]
+        decoded.select(
+            *[
+                F.when(~acc, F.make_valid_utf8(F.col("msg_value").cast("string"))).alias(f.name)
+                if f.name == "raw_value" else F.col(f.name)
+                for f in RECORD_SCHEMA.fields
+            ],
+            self._day(F.col("batch_id")).alias("day"), *stamp,
+        ).write.mode("append").partitionBy("day", "epoch", "attempt").parquet(os.path.join(root, "records"))
 
         categories = None
         if totals.lo is not None:
-            # The log is sorted by batch so that Parquet statistics skip files
-            # outside the touched range.
-            ing.accepted(decoded).select(*ACCEPTED_SCHEMA.fieldNames()).sortWithinPartitions("batch_id").write.parquet(
-                path("accepted")
-            )
-            this_epoch = spark.read.schema(ACCEPTED_SCHEMA).parquet(path("accepted"))
-            touched = this_epoch.select("batch_id").distinct()
-            earlier = (
-                self.accepted_log()
-                .where((F.col("epoch") < epoch) & F.col("batch_id").between(totals.lo, totals.hi))
-                .drop("epoch")
-                .join(touched, "batch_id", "left_semi")
+            days = list(range(_day_of(totals.lo, self.batch_seconds), _day_of(totals.hi, self.batch_seconds) + 1))
+            fresh = ing.accepted(decoded).select(*_DEDUP_COLUMNS)
+            touched = fresh.select("batch_id").distinct()
+            previous = (
+                self.kept_versions(days).join(touched, "batch_id", "left_semi")
+                .withColumnRenamed("publishedat", "published_ts")
+                .select(*_DEDUP_COLUMNS)
             )
             if report_categories:
-                previous = self.current_kept().join(touched, "batch_id", "left_semi").select("category")
                 # One row per category, a table bounded by the number of categories.
-                categories = {r.category for r in previous.distinct().collect()}
-            kept = ing.to_store_rows(ing.dedup_per_batch(this_epoch.unionByName(earlier).drop("publishedAt")))
-            kept.select(*KEPT_SCHEMA.fieldNames()).write.partitionBy("category").parquet(path("kept"))
+                categories = {r.category for r in previous.select("category").distinct().collect()}
+            kept = ing.to_store_rows(ing.dedup_per_batch(fresh.unionByName(previous)))
+            kept.select(*KEPT_SCHEMA.fieldNames(), self._day(F.col("batch_id")).alias("day"), *stamp).write.mode(
+                "append"
+            ).partitionBy("day", "epoch", "attempt", "category").parquet(os.path.join(root, "kept"))
             if report_categories:
-                written = spark.read.schema(KEPT_SCHEMA).parquet(path("kept")).select("category").distinct()
+                written = fresh.select("category").distinct()
                 categories = sorted(categories | {r.category for r in written.collect()})
 
         epochs.commit(spark, root, epoch, attempt)
@@ -189,6 +183,16 @@ class IngestStream:
         return categories if report_categories else None
 
 
+_DEDUP_COLUMNS = [
+    "partition_no", "offset_no", "arrived_at", "title", "description", "url", "source", "category",
+    "published_ts", "batch_id",
+]
+
+
+def _day_of(batch_id: int, batch_seconds: int) -> int:
+    return (batch_id * batch_seconds) // _DAY_SECONDS
+
+
 def start_ingest(
     records: DataFrame,
     root: str,
