@@ -58,6 +58,39 @@ def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     return newest
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def snapshot_attempt() -> str:
+    return "snapshot-" + new_attempt()
+
+
+def mark_snapshot(spark: SparkSession, root: str, name: str, day: int, epoch: int, attempt: str) -> None:
+    """Record that `<name>/day=<day>/epoch=<epoch>/attempt=<attempt>` holds the whole day as of `epoch`."""
+    fs, marker = _fs(spark, os.path.join(root, SNAPSHOTS, name, f"{day}.{epoch}.{attempt}"))
+    fs.create(marker, False).close()
+
+
+def written_days(spark: SparkSession, root: str, name: str, epoch: int, attempt: str) -> list[int]:
+    """Days for which `<name>/day=*/epoch=<epoch>/attempt=<attempt>` exists."""
+    fs, pattern = _fs(spark, os.path.join(root, name, "day=*", f"epoch={epoch}", f"attempt={attempt}"))
+    return sorted(int(st.getPath().getParent().getParent().getName().split("=", 1)[1]) for st in fs.globStatus(pattern) or [])
+
+
+def latest_snapshots(spark: SparkSession, root: str, name: str) -> dict[int, tuple[int, str]]:
+    """Day -> (epoch, attempt) of its newest snapshot."""
+    fs, folder = _fs(spark, os.path.join(root, SNAPSHOTS, name))
+    if not fs.exists(folder):
+        return {}
+    newest: dict[int, tuple[int, str]] = {}
+    for status in fs.listStatus(folder):
+        day, epoch, attempt = status.getPath().getName().split(".", 2)
+        entry = (int(epoch), attempt)
+        if int(day) not in newest or entry > newest[int(day)]:
+            newest[int(day)] = entry
+    return newest
+
+
 def committed_paths(
     spark: SparkSession, root: str, name: str, by_day: bool = False, days: list[int] | None = None
 ) -> list[str]:
@@ -65,9 +98,11 @@ def committed_paths(
 
     Outputs laid out by day (`<name>/day=<D>/epoch=<E>/attempt=<A>`) are
     listed only for the given days, so a reader of recent days never lists
-    the whole history.
+    the whole history; a day with a snapshot is read from the snapshot and
+    the epochs after it.
     """
     chosen = committed_attempts(spark, root)
+    snapshots = latest_snapshots(spark, root, name) if by_day else {}
     fs, folder = _fs(spark, os.path.join(root, name))
     if not fs.exists(folder):
         return []
@@ -80,7 +115,13 @@ def committed_paths(
         attempt_dir = status.getPath()
         epoch = int(attempt_dir.getParent().getName().split("=", 1)[1])
         attempt = attempt_dir.getName().split("=", 1)[1]
-        if chosen.get(epoch) == attempt:
+        snapshot = None
+        if by_day:
+            day = int(attempt_dir.getParent().getParent().getName().split("=", 1)[1])
+            snapshot = snapshots.get(day)
+        if snapshot is not None and (epoch, attempt) == snapshot:
+            paths.append(attempt_dir.toString())
+        elif chosen.get(epoch) == attempt and (snapshot is None or epoch > snapshot[0]):
             paths.append(attempt_dir.toString())
     return sorted(paths)
 

@@ -116,6 +116,27 @@ class IngestStream:
             F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
         )
 
+    # -- maintenance -----------------------------------------------------
+
+    def compact(self, days: list[int] | None = None) -> None:
+        """Write each day's current kept versions as one snapshot that readers start from.
+
+        A snapshot is a version checkpoint, correct at any time: later epochs
+        that touch the same day are read on top of it. Nothing is deleted;
+        older epochs of a snapshotted day are simply no longer opened.
+        """
+        chosen = epochs.committed_attempts(self.spark, self.root)
+        if not chosen:
+            return
+        as_of = max(chosen)
+        current = self.kept_versions(days).withColumn("day", self._day(F.col("batch_id")))
+        attempt = epochs.snapshot_attempt()
+        current.select(
+            *KEPT_SCHEMA.fieldNames(), "day", F.lit(as_of).cast("long").alias("epoch"), F.lit(attempt).alias("attempt")
+        ).write.mode("append").partitionBy("day", "epoch", "attempt", "category").parquet(os.path.join(self.root, "kept"))
+        for day in epochs.written_days(self.spark, self.root, "kept", as_of, attempt):
+            epochs.mark_snapshot(self.spark, self.root, "kept", day, as_of, attempt)
+
     # -- writer ----------------------------------------------------------
 
     def process(self, records: DataFrame, epoch: int, report_categories: bool = False) -> list[str] | None:
@@ -199,6 +220,7 @@ def start_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     on_batch=None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the streaming ingest of a stream of topic records into the store folder `root`.
 
@@ -206,6 +228,8 @@ def start_ingest(
     earliest offset. `trigger` defaults to a 10-second processing-time
     trigger; pass {"availableNow": True} for a bounded run. `on_batch`, if
     given, is called with (epoch, categories written) after each commit.
+    `compact_every` snapshots the store's days every that many epochs, so
+    reads stop opening the files of older epochs.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required to resume the ingest")
@@ -215,6 +239,8 @@ def start_ingest(
         categories = handler.process(batch, epoch, report_categories=on_batch is not None)
         if on_batch is not None and categories:
             on_batch(epoch, categories)
+        if compact_every and epoch % compact_every == compact_every - 1:
+            handler.compact()
 
     writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))

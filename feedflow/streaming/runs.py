@@ -15,10 +15,13 @@ def ingest_available(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     on_batch=None,
+    compact_every: int | None = None,
 ) -> IngestStream:
     """Ingest every record currently in a topic folder, resuming from `checkpoint`, then stop."""
     records = read_topic_folder_stream(spark, topic_folder, max_files_per_trigger)
-    query = start_ingest(records, root, checkpoint, trigger={"availableNow": True}, on_batch=on_batch)
+    query = start_ingest(
+        records, root, checkpoint, trigger={"availableNow": True}, on_batch=on_batch, compact_every=compact_every
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

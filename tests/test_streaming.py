@@ -75,3 +75,21 @@ def test_reject_monitor_equals_batch_counts(spark, sf0001, tmp_path):
     expected = monitors.reject_rates(read_topic(spark, sf0001))
     assert _rows(got) == _rows(expected.select(*monitors.REJECT_RATE_SCHEMA.fieldNames()))
     assert ing.BATCH_SECONDS == 600
+
+
+def test_compaction_keeps_the_store_and_stops_reading_old_epochs(spark, sf0001, tmp_path):
+    from feedflow.streaming import epochs
+
+    folder = str(tmp_path / "topic")
+    _stage_reversed(spark, sf0001, folder, parts=6)
+    root = str(tmp_path / "store")
+    stream = ingest_available(spark, folder, root, str(tmp_path / "checkpoint"), 1, compact_every=2)
+    assert epochs.latest_snapshots(spark, root, "kept")
+    batch = ingest_jobs.topic_ingest_batch(spark, sf0001)
+    assert _rows(stream.store(read_store(spark, sf0001))) == _rows(batch)
+    before = len(epochs.committed_paths(spark, root, "kept", by_day=True))
+    stream.compact()
+    after = epochs.committed_paths(spark, root, "kept", by_day=True)
+    assert len(after) <= before
+    assert all("attempt=snapshot-" in p for p in after)
+    assert _rows(stream.store(read_store(spark, sf0001))) == _rows(batch)
