@@ -32,6 +32,25 @@ def readable_value(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def json_document(value: Column) -> Column:
+    """Topic bytes parsed once against the message schema (with a corrupt-record field)."""
+    return F.from_json(value.cast("string"), _DECODE_SCHEMA, _DECODE_OPTIONS)
+
+
+def message_from_document(value: Column, document: Column) -> Column:
+    """The decoded struct of `decode_message`, from bytes and their already parsed document."""
+    text = value.cast("string")
+    parsed = (
+        text.isNotNull()
+        & F.coalesce(F.is_valid_utf8(text), F.lit(False))
+        & F.rtrim(text).endswith("}")
+        & document.isNotNull()
+        & document.getField(_CORRUPT).isNull()
+    )
+    fields = [F.when(parsed, document.getField(name)).alias(name) for name in MESSAGE_FIELDS]
+    return F.struct(parsed.alias("parsed"), *fields)
+
+
 def decode_message(value: Column) -> Column:
     """Decode topic bytes into a struct of the six message fields plus `parsed`.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.functions.decode import decode_message, parse_published, readable_value
+from feedflow.functions.decode import json_document, message_from_document, parse_published, readable_value
 from feedflow.functions.ids import url_hash_id
 from feedflow.schemas import MESSAGE_FIELDS, STORE_COLUMNS, STORE_KEY
 
@@ -66,9 +66,15 @@ def decode_topic(topic: DataFrame, keep_value: bool = False) -> DataFrame:
     """
     if not topic.isStreaming:
         topic = spread(topic)
-    message = decode_message(F.col("msg_value"))
     extra = [F.col("msg_value")] if keep_value else []
-    decoded = topic.select(
+    # The JSON is parsed once into `_doc`, in a projection of its own; fields
+    # are then read from it. Referencing fields of one inline from_json would
+    # let the optimizer split it into one pruned parse per field.
+    documents = topic.select(
+        "partition_no", "offset_no", "arrived_at", "msg_value", json_document(F.col("msg_value")).alias("_doc")
+    )
+    message = message_from_document(F.col("msg_value"), F.col("_doc"))
+    decoded = documents.select(
         "partition_no", "offset_no", "arrived_at", *extra, message.alias("_m")
     ).select(
         "partition_no", "offset_no", "arrived_at", *extra,

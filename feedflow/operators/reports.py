@@ -132,12 +132,11 @@ def resend_report(accepted_records: DataFrame) -> DataFrame:
     """Per category: accepted records, unchanged resends, distinct urls, urls seen in several batches.
 
     Equal message bytes are found by grouping on a SHA-256 digest and the
-    length instead of on the bytes, so a 50 kB message shuffles 36 bytes.
+    length (`value_sha256`, `value_bytes`, as staged) instead of on the
+    bytes, so a 50 kB message shuffles a few dozen bytes.
     """
     digest = accepted_records.select(
-        "category", "url", "batch_id",
-        F.sha2(F.col("msg_value"), 256).alias("_digest"),
-        F.octet_length("msg_value").alias("_len"),
+        "category", "url", "batch_id", F.col("value_sha256").alias("_digest"), F.col("value_bytes").alias("_len")
     )
     copies = digest.groupBy("category", "_digest", "_len").agg(F.count(F.lit(1)).alias("_n")).groupBy("category").agg(
         F.sum("_n").alias("records"), F.sum(F.col("_n") - 1).alias("exact_resends")

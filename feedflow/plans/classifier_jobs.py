@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from feedflow.operators import classifier as clf
 from feedflow.operators import ingest as ing
-from feedflow.sources.tables import read_store, read_topic
+from feedflow.plans.ingest_jobs import staged_topic
+from feedflow.sources.tables import read_store
 from feedflow.workspace import new_run_dir
 
 
 def labelled_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records kept by the per-batch url dedup whose category is one the poller requests."""
-    staged = ing.with_batch_and_reason(ing.decode_topic(read_topic(spark, tables_dir)))
-    kept = ing.dedup_per_batch(ing.accepted(staged).drop("reason", "parsed"))
+    staged = staged_topic(spark, tables_dir, "labelled_examples").select(
+        "partition_no", "offset_no", "arrived_at", "batch_id", "reason", "title", "description", "url",
+        "publishedAt", "source", "category", "published_ts",
+    )
+    kept = ing.dedup_per_batch(ing.accepted(staged).drop("reason"))
     return kept.where(F.col("category").isin(clf.REQUESTED_CATEGORIES)).select(
         "partition_no", "offset_no", "category", "title", "description", "url",
         clf.is_test_example(F.col("url")).alias("is_test"),

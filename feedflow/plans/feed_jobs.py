@@ -108,13 +108,11 @@ def hourly_feed_replay(spark: SparkSession, tables_dir: str, window_hours: int =
     at hour h reflects every arrival batch that started before h, with ages
     at h.
     """
-    from feedflow.operators import ingest as ing
     from feedflow.operators import replay as rp
-    from feedflow.plans.ingest_jobs import kept_store_rows
+    from feedflow.plans.ingest_jobs import kept_store_rows, staged_topic
 
     run_dir = new_run_dir(spark, "hourly_feed_replay")
-    staged = ing.with_batch_and_reason(ing.decode_topic(read_topic(spark, tables_dir)))
-    kept_store_rows(staged).write.parquet(f"{run_dir}/kept")
+    kept_store_rows(staged_topic(spark, tables_dir, "hourly_feed_replay")).write.parquet(f"{run_dir}/kept")
     kept = spark.read.parquet(f"{run_dir}/kept")
     span = read_topic(spark, tables_dir).agg(
         F.unix_micros(F.min("arrived_at")).alias("lo"), F.unix_micros(F.max("arrived_at")).alias("hi")

@@ -27,14 +27,30 @@ REJECT_COLUMNS = [
 
 
 def stage_topic(topic: DataFrame, path: str, batch_seconds: int = ing.BATCH_SECONDS) -> None:
-    """Decode every record once and write it with its batch and reject reason."""
+    """Decode every record once and write it with its batch and reject reason.
+
+    Filters on decoded fields, applied to the JSON expression itself, would be
+    pushed below the decode and parse each record again; on the staged table
+    they read plain columns. The raw bytes are kept as text for rejected
+    records only, and as a SHA-256 digest and length for finding resends.
+    """
     decoded = ing.with_batch_and_reason(ing.decode_topic(topic, keep_value=True), batch_seconds)
-    staged = decoded.withColumn(
-        "raw_value", F.when(F.col("reason").isNotNull(), readable_value(F.col("msg_value")))
-    ).drop("msg_value")
+    staged = (
+        decoded.withColumn("raw_value", F.when(F.col("reason").isNotNull(), readable_value(F.col("msg_value"))))
+        .withColumn("value_sha256", F.sha2(F.col("msg_value"), 256))
+        .withColumn("value_bytes", F.octet_length("msg_value"))
+        .drop("msg_value")
+    )
     staged.write.mode("errorifexists").parquet(path)
 
 
+def staged_topic(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The topic decoded once into a new staged table of the job's run folder."""
+    path = os.path.join(new_run_dir(spark, job), "staged")
+    stage_topic(read_topic(spark, tables_dir), path)
+    return read_staged(spark, path)
+
+
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -83,21 +99,23 @@ def kept_store_rows(staged: DataFrame, position_ids: bool = False) -> DataFrame:
 
 def run_ingest(
     spark: SparkSession,
-    topic: DataFrame,
+    topic: DataFrame | None,
     base: DataFrame | None,
     run_dir: str,
     position_ids: bool = False,
     batch_seconds: int = ing.BATCH_SECONDS,
     counts: bool = True,
+    staged: DataFrame | None = None,
 ) -> DataFrame:
-    """Ingest a bounded topic into a new store folder; return the stored rows.
+    """Ingest a bounded topic (or an already staged one) into a new store folder; return the stored rows.
 
-    Writes `staged/`, `rejects/`, `store/` and, when `counts`, the per-batch
-    record counts `batch_counts/` under run_dir.
+    Writes `staged/` (unless given), `rejects/`, `store/` and, when `counts`,
+    the per-batch record counts `batch_counts/` under run_dir.
     """
-    staged_path = os.path.join(run_dir, "staged")
-    stage_topic(topic, staged_path, batch_seconds)
-    staged = read_staged(spark, staged_path)
+    if staged is None:
+        staged_path = os.path.join(run_dir, "staged")
+        stage_topic(topic, staged_path, batch_seconds)
+        staged = read_staged(spark, staged_path)
     write_rejects(staged, rejects_dir(run_dir))
     if counts:
         batch_counts(staged).write.mode("errorifexists").parquet(os.path.join(run_dir, "batch_counts"))
@@ -128,7 +146,7 @@ def topic_ingest_position_ids(spark: SparkSession, tables_dir: str, empty_store:
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected topic record with its reason, written to a rejects table."""
     run_dir = new_run_dir(spark, "ingest_rejects")
-    ing.rejects(read_topic(spark, tables_dir)).write.mode("append").parquet(rejects_dir(run_dir))
+    write_rejects(staged_topic(spark, tables_dir, "ingest_rejects"), rejects_dir(run_dir))
     return spark.read.parquet(rejects_dir(run_dir)).select(*REJECT_COLUMNS)
 
 
@@ -146,8 +164,7 @@ def bulk_article_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from feedflow.functions.ids import random_uuid_id
 
-    decoded = ing.with_batch_and_reason(ing.decode_topic(read_topic(spark, tables_dir)))
-    rows = ing.accepted(decoded).select(
+    rows = ing.accepted(staged_topic(spark, tables_dir, "bulk_article_insert")).select(
         "category", F.col("published_ts").alias("publishedat"), random_uuid_id().alias("new_id"),
         "title", "description", "url", "source",
     )

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.functions.decode import decode_message
+from feedflow.functions.decode import json_document, message_from_document
 from feedflow.operators import feed as fd
 from feedflow.operators import responses as rs
 from feedflow.plans.ingest_jobs import run_ingest
@@ -66,7 +66,11 @@ def publish_responses(
 def published_messages(spark: SparkSession, topic_path: str) -> DataFrame:
     """Messages read back from a topic folder, decoded from their JSON value."""
     records = tp.read_topic_folder(spark, topic_path)
-    decoded = records.select("request_id", "position", "msg_value", decode_message(F.col("msg_value")).alias("m"))
+    documents = records.select(
+        "request_id", "position", "msg_value", json_document(F.col("msg_value")).alias("_doc")
+    )
+    message = message_from_document(F.col("msg_value"), F.col("_doc"))
+    decoded = documents.select("request_id", "position", "msg_value", message.alias("m"))
     return decoded.select(
         "request_id", "position", "m.category", "m.title", "m.description", "m.url", "m.publishedAt",
         "m.source", F.col("msg_value").alias("value"),

@@ -10,14 +10,13 @@ from feedflow.operators import ingest as ing
 from feedflow.operators import reports as rp
 from feedflow.operators.cards import palette_darken as darken_entries
 from feedflow.operators.ranking import with_rank
-from feedflow.plans.ingest_jobs import kept_store_rows, run_ingest
+from feedflow.plans.ingest_jobs import kept_store_rows, run_ingest, staged_topic
 from feedflow.sources.tables import read_store, read_table, read_topic
 from feedflow.workspace import new_run_dir
 
 
-def _accepted(spark: SparkSession, tables_dir: str, keep_value: bool = False) -> DataFrame:
-    decoded = ing.with_batch_and_reason(ing.decode_topic(read_topic(spark, tables_dir), keep_value=keep_value))
-    return ing.accepted(decoded)
+def _accepted(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    return ing.accepted(staged_topic(spark, tables_dir, job))
 
 
 def topic_decode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,17 +67,19 @@ def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact publication-to-arrival delay statistics per category."""
-    return rp.ingest_lag_stats(_accepted(spark, tables_dir))
+    return rp.ingest_lag_stats(_accepted(spark, tables_dir, "ingest_lag_stats"))
 
 
 def resend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of the topic is unchanged resends and cross-batch repeats, per category."""
-    return rp.resend_report(_accepted(spark, tables_dir, keep_value=True))
+    return rp.resend_report(_accepted(spark, tables_dir, "resend_report"))
 
 
 def category_variant_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category values that differ only by case or surrounding white space."""
-    return rp.category_variant_audit(_accepted(spark, tables_dir).select("category"), read_store(spark, tables_dir))
+    return rp.category_variant_audit(
+        _accepted(spark, tables_dir, "category_variant_audit").select("category"), read_store(spark, tables_dir)
+    )
 
 
 def palette_darken(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,17 +89,17 @@ def palette_darken(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_urls_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted records and estimated distinct urls per category and arrival day."""
-    return rp.approx_distinct_urls_daily(_accepted(spark, tables_dir))
+    return rp.approx_distinct_urls_daily(_accepted(spark, tables_dir, "approx_distinct_urls_daily"))
 
 
 def ingest_lag_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate delay percentiles per category."""
-    return rp.ingest_lag_quantiles_approx(_accepted(spark, tables_dir))
+    return rp.ingest_lag_quantiles_approx(_accepted(spark, tables_dir, "ingest_lag_quantiles_approx"))
 
 
 def approx_top_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten publishers with the most accepted messages in each category."""
-    return rp.top_publishers(_accepted(spark, tables_dir))
+    return rp.top_publishers(_accepted(spark, tables_dir, "approx_top_publishers"))
 
 
 def position_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,12 +108,14 @@ def position_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both ingests run into empty stores; the kept records are the same for
     both, only the ids differ.
     """
-    topic = read_topic(spark, tables_dir)
-    by_hash = run_ingest(spark, topic, None, new_run_dir(spark, "position_id_collisions_hash"), counts=False)
+    staged = staged_topic(spark, tables_dir, "position_id_collisions")
+    by_hash = run_ingest(
+        spark, None, None, new_run_dir(spark, "position_id_collisions_hash"), counts=False, staged=staged
+    )
     by_position = run_ingest(
-        spark, topic, None, new_run_dir(spark, "position_id_collisions_position"), position_ids=True, counts=False
+        spark, None, None, new_run_dir(spark, "position_id_collisions_position"), position_ids=True, counts=False,
+        staged=staged,
     )
-    staged = ing.with_batch_and_reason(ing.decode_topic(topic))
     kept = kept_store_rows(staged).select("category", "url")
     written = kept.groupBy("category").agg(F.count(F.lit(1)).alias("written"))
     hash_rows = by_hash.groupBy("category").agg(F.count(F.lit(1)).alias("stored_url_hash"))

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedflow.operators import ingest as ing
 from feedflow.operators import stories as st
-from feedflow.sources.tables import read_store, read_topic
+from feedflow.plans.ingest_jobs import staged_topic
+from feedflow.sources.tables import read_store
 from feedflow.workspace import new_run_dir
 
 
 def story_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group urls that carry the same story, linked through shared normalized titles."""
-    decoded = ing.with_batch_and_reason(ing.decode_topic(read_topic(spark, tables_dir)))
-    nodes, links = st.story_links(ing.accepted(decoded))
+    nodes, links = st.story_links(ing.accepted(staged_topic(spark, tables_dir, "story_link_components")))
     run_dir = new_run_dir(spark, "story_link_components")
     nodes.write.parquet(os.path.join(run_dir, "nodes"))
     links.write.parquet(os.path.join(run_dir, "links"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedflow.functions.decode import decode_message
+from feedflow.functions.decode import json_document, message_from_document
 from feedflow.operators import responses as rs
 from feedflow.operators.ranking import with_rank
 from feedflow.sources import headlines
@@ -76,7 +76,11 @@ def start_poller(
 def published_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages the poller published, decoded from their JSON values."""
     records = topic_records(root, spark)
-    decoded = records.select("request_id", "position", "msg_value", decode_message(F.col("msg_value")).alias("m"))
+    documents = records.select(
+        "request_id", "position", "msg_value", json_document(F.col("msg_value")).alias("_doc")
+    )
+    message = message_from_document(F.col("msg_value"), F.col("_doc"))
+    decoded = documents.select("request_id", "position", "msg_value", message.alias("m"))
     return decoded.select(
         "request_id", "position", "m.category", "m.title", "m.description", "m.url", "m.publishedAt", "m.source",
         F.col("msg_value").alias("value"),
