@@ -121,7 +121,9 @@ def ingest_lag_stats(accepted_records: DataFrame) -> DataFrame:
         F.avg("lag").alias("mean_lag"),
         F.max("lag").alias("max_lag"),
     )
-    wanted = stats.select("category", F.ceil(F.col("records") / 2).cast("long").alias("rank"), F.lit("median").alias("which"))
+    wanted = stats.select(
+        "category", F.ceil(F.col("records") / 2).cast("long").alias("rank"), F.lit("median").alias("which")
+    )
     median = value_at_ranks(lags, "lag", ["category"], wanted).select("category", F.col("value").alias("median_lag"))
     return stats.join(median, "category", "left").select(
         "category", "records", "early", "min_lag", "median_lag", "mean_lag", "max_lag"

@@ -126,3 +126,26 @@ def hourly_feed_replay(spark: SparkSession, tables_dir: str, window_hours: int =
     rp.display_segments(rp.versions(kept)).write.parquet(f"{run_dir}/segments")
     segments = spark.read.parquet(f"{run_dir}/segments")
     return rp.feed_rows(rp.hourly_feeds(segments, first_h, last_h, window_hours=window_hours))
+
+
+def feed_churn_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and hour, urls shown in the latest feed and how many entered or left since the hour before.
+
+    Built on the hourly replay; null urls count as one url. The first hour a
+    category appears, every url it shows has entered.
+    """
+    feeds = hourly_feed_replay(spark, tables_dir).select("as_of", "category", "url")
+    last_hour = feeds.select(F.max("as_of")).scalar()
+    now = feeds.select("as_of", "category", "url", F.lit(1).alias("_now"), F.lit(0).alias("_before"))
+    before = feeds.select(
+        (F.col("as_of") + F.expr("INTERVAL 1 HOUR")).alias("as_of"), "category", "url",
+        F.lit(0).alias("_now"), F.lit(1).alias("_before"),
+    ).where(F.col("as_of") <= last_hour)
+    per_url = now.unionByName(before).groupBy("as_of", "category", "url").agg(
+        F.max("_now").alias("_now"), F.max("_before").alias("_before")
+    )
+    return per_url.groupBy("as_of", "category").agg(
+        F.sum("_now").cast("long").alias("shown"),
+        F.count(F.when((F.col("_now") == 1) & (F.col("_before") == 0), 1)).alias("entered"),
+        F.count(F.when((F.col("_now") == 0) & (F.col("_before") == 1), 1)).alias("left"),
+    )

@@ -111,3 +111,19 @@ FROM (
   FROM firsts
 ) WHERE rank <= 20
 """
+
+FEED_CHURN_HOURLY_SQL = f"""
+WITH feeds AS (SELECT as_of, category, url FROM ({HOURLY_FEED_REPLAY_SQL})),
+     cur AS (SELECT DISTINCT as_of, category, url FROM feeds),
+     prev AS (
+       SELECT DISTINCT as_of + INTERVAL 1 HOUR AS as_of, category, url FROM feeds
+       WHERE as_of + INTERVAL 1 HOUR <= (SELECT max(as_of) FROM feeds)
+     )
+SELECT coalesce(c.as_of, p.as_of) AS as_of, coalesce(c.category, p.category) AS category,
+       count(c.as_of) AS shown,
+       count(*) FILTER (WHERE p.as_of IS NULL) AS entered,
+       count(*) FILTER (WHERE c.as_of IS NULL) AS "left"
+FROM cur c FULL OUTER JOIN prev p
+  ON c.as_of = p.as_of AND c.category = p.category AND c.url IS NOT DISTINCT FROM p.url
+GROUP BY 1, 2
+"""

@@ -74,7 +74,8 @@ def mark_snapshot(spark: SparkSession, root: str, name: str, day: int, epoch: in
 def written_days(spark: SparkSession, root: str, name: str, epoch: int, attempt: str) -> list[int]:
     """Days for which `<name>/day=*/epoch=<epoch>/attempt=<attempt>` exists."""
     fs, pattern = _fs(spark, os.path.join(root, name, "day=*", f"epoch={epoch}", f"attempt={attempt}"))
-    return sorted(int(st.getPath().getParent().getParent().getName().split("=", 1)[1]) for st in fs.globStatus(pattern) or [])
+    found = fs.globStatus(pattern) or []
+    return sorted(int(st.getPath().getParent().getParent().getName().split("=", 1)[1]) for st in found)
 
 
 def latest_snapshots(spark: SparkSession, root: str, name: str) -> dict[int, tuple[int, str]]:

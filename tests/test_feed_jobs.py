@@ -65,3 +65,8 @@ def test_position_id_collisions_match_sql(spark, tables):
     from feedflow.plans import report_jobs
 
     assert_same_rows(report_jobs.position_id_collisions(spark, tables), ingest_sql.POSITION_ID_COLLISIONS_SQL, tables)
+
+
+def test_feed_churn_matches_sql(spark, tables):
+    df = feed_jobs.feed_churn_hourly(spark, tables)
+    assert assert_same_rows(df, feed_sql.FEED_CHURN_HOURLY_SQL, tables) > 0
