@@ -125,12 +125,12 @@ def hourly_feeds(
     found = top.groupBy("category", "h").agg(
         F.count(F.lit(1)).alias("_n"), F.min("publishedat").alias("_oldest")
     )
-    verdict = bounds.join(found, ["category", "h"], "left").withColumn(
+    checked = bounds.join(found, ["category", "h"], "left").withColumn(
         "exact",
         F.col("bound").isNull() | ((F.coalesce(F.col("_n"), F.lit(0)) >= limit) & (F.col("_oldest") > F.col("bound"))),
     )
-    exact_pairs = verdict.where("exact").select("category", "h")
-    redo = verdict.where(~F.col("exact")).select("category", "h").alias("q")
+    exact_pairs = checked.where("exact").select("category", "h")
+    redo = checked.where(~F.col("exact")).select("category", "h").alias("q")
     s = segments.alias("s")
     covering = redo.join(
         s,
