@@ -2,7 +2,7 @@
 
 Each micro-batch (epoch) is handled by `IngestStream.process`:
 
-1. an empty micro-batch writes nothing;
+1. an empty micro-batch commits nothing (it writes no rows);
 2. records are decoded once and cached for the epoch;
 3. every record goes to the `records` log with its reject reason; the
    rejects table is the part of that log with a reason;
@@ -10,7 +10,8 @@ Each micro-batch (epoch) is handled by `IngestStream.process`:
    dedup is brought up to date: the batch's previous kept rows (the earliest
    record per url so far) plus this epoch's accepted records, earliest per
    url again, become the batch's newest version in `kept`;
-5. the epoch is committed and its counts are logged.
+5. the epoch is committed and its counts, observed while its records were
+   written, are logged.
 
 Outputs are laid out as `<name>/day=<arrival day>/epoch=<E>/attempt=<A>`,
 so step 4 lists and reads only the days the epoch touched, however long the
@@ -28,7 +29,7 @@ import logging
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -131,16 +132,19 @@ class IngestStream:
         as_of = max(chosen)
         current = self.kept_versions(days).withColumn("day", self._day(F.col("batch_id")))
         attempt = epochs.snapshot_attempt()
-        current.select(
+        snapshot = current.select(
             *KEPT_SCHEMA.fieldNames(), "day", F.lit(as_of).cast("long").alias("epoch"), F.lit(attempt).alias("attempt")
-        ).write.mode("append").partitionBy("day", "epoch", "attempt", "category").parquet(os.path.join(self.root, "kept"))
+        )
+        snapshot.write.mode("append").partitionBy("day", "epoch", "attempt", "category").parquet(
+            os.path.join(self.root, "kept")
+        )
         for day in epochs.written_days(self.spark, self.root, "kept", as_of, attempt):
             epochs.mark_snapshot(self.spark, self.root, "kept", day, as_of, attempt)
 
     # -- writer ----------------------------------------------------------
 
     def process(self, records: DataFrame, epoch: int, report_categories: bool = False) -> list[str] | None:
-        """Handle one micro-batch of topic records; an empty one writes nothing.
+        """Handle one micro-batch of topic records; an empty one commits nothing.
 
         Returns the categories it wrote when `report_categories`, else None.
         """
@@ -155,25 +159,28 @@ class IngestStream:
     def _write_epoch(self, decoded: DataFrame, epoch: int, attempt: str, report_categories: bool) -> list[str] | None:
         spark, root = self.spark, self.root
         acc = F.col("reason").isNull()
-        totals = decoded.agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count(F.when(~acc, 1)).alias("rejected"),
-            F.min(F.when(acc, F.col("batch_id"))).alias("lo"),
-            F.max(F.when(acc, F.col("batch_id"))).alias("hi"),
-        ).first()
-        if totals.records == 0:
-            log.info("epoch %d: empty, nothing written", epoch)
-            return None
-
         stamp = [F.lit(epoch).cast("long").alias("epoch"), F.lit(attempt).alias("attempt")]
-        decoded.select(
+        # The epoch's totals are observed while its records are written: no separate job.
+        observed = Observation(f"ingest-{epoch}-{attempt}")
+        records = decoded.select(
             *[
                 F.when(~acc, F.make_valid_utf8(F.col("msg_value").cast("string"))).alias(f.name)
                 if f.name == "raw_value" else F.col(f.name)
                 for f in RECORD_SCHEMA.fields
             ],
             self._day(F.col("batch_id")).alias("day"), *stamp,
-        ).write.mode("append").partitionBy("day", "epoch", "attempt").parquet(os.path.join(root, "records"))
+        ).observe(
+            observed,
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.col("reason")).alias("rejected"),
+            F.min(F.when(F.col("reason").isNull(), F.col("batch_id"))).alias("lo"),
+            F.max(F.when(F.col("reason").isNull(), F.col("batch_id"))).alias("hi"),
+        )
+        records.write.mode("append").partitionBy("day", "epoch", "attempt").parquet(os.path.join(root, "records"))
+        totals = Row(**observed.get)
+        if totals.records == 0:
+            log.info("epoch %d: empty, nothing committed", epoch)
+            return None
 
         categories = None
         if totals.lo is not None:
