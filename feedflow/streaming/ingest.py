@@ -192,16 +192,15 @@ class IngestStream:
                 .withColumnRenamed("publishedat", "published_ts")
                 .select(*_DEDUP_COLUMNS)
             )
-            if report_categories:
-                # One row per category, a table bounded by the number of categories.
-                categories = {r.category for r in previous.select("category").distinct().collect()}
             kept = ing.to_store_rows(ing.dedup_per_batch(fresh.unionByName(previous)))
             kept.select(*KEPT_SCHEMA.fieldNames(), self._day(F.col("batch_id")).alias("day"), *stamp).write.mode(
                 "append"
             ).partitionBy("day", "epoch", "attempt", "category").parquet(os.path.join(root, "kept"))
             if report_categories:
-                written = fresh.select("category").distinct()
-                categories = sorted(categories | {r.category for r in written.collect()})
+                # Still uncommitted, this epoch's rows are not among the previous versions.
+                touched_categories = previous.select("category").unionByName(fresh.select("category")).distinct()
+                # One row per category, a table bounded by the number of categories.
+                categories = sorted(r.category for r in touched_categories.collect())
 
         epochs.commit(spark, root, epoch, attempt)
         log.info(
