@@ -42,19 +42,30 @@ def link_components(nodes: DataFrame, links: DataFrame, work_dir: str, max_round
     """Label every url with the smallest url connected to it through shared titles.
 
     Each round moves labels url -> title -> url by two min-aggregations
-    (partial aggregation absorbs a title shared by many urls) and writes the
-    labels out, so the lineage never grows and a lost executor recomputes
-    one round. It stops when a round changes no label.
+    (partial aggregation absorbs a title shared by many urls), also takes the
+    label of the current label (pointer jumping, so a long chain shortens
+    geometrically instead of by one link per round), and writes the labels
+    out, so the lineage never grows and a lost executor recomputes one round.
+    It stops when a round changes no label.
     """
     spark = nodes.sparkSession
     labels = nodes.select("url", F.col("url").alias("component"))
     for round_no in range(max_rounds):
         by_title = links.join(labels, "url").groupBy("story_title").agg(F.min("component").alias("title_min"))
         offered = links.join(by_title, "story_title").groupBy("url").agg(F.min("title_min").alias("offer"))
-        updated = labels.join(offered, "url", "left").select(
+        # Pointer jumping: a label is itself a url of the same group, so its own
+        # label may be smaller still; following it halves long chains each round.
+        jumped = labels.alias("x").join(
+            labels.alias("y"), F.col("x.component") == F.col("y.url")
+        ).select(F.col("x.url").alias("url"), F.col("y.component").alias("jump"))
+        updated = labels.join(offered, "url", "left").join(jumped, "url", "left").select(
             "url",
-            F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-            (F.col("offer") < F.col("component")).alias("changed"),
+            F.least(
+                F.col("component"),
+                F.coalesce(F.col("offer"), F.col("component")),
+                F.coalesce(F.col("jump"), F.col("component")),
+            ).alias("component"),
+            ((F.col("offer") < F.col("component")) | (F.col("jump") < F.col("component"))).alias("changed"),
         )
         path = os.path.join(work_dir, f"round={round_no}")
         updated.write.parquet(path)

@@ -98,3 +98,16 @@ def test_pairs_exactly_at_the_threshold_are_kept(spark):
     )
     got = {(r.url_a, r.url_b): r.similarity for r in st.near_duplicates(titles).collect()}
     assert got == {("a1", "a2"): 0.8, ("b1", "b2"): 0.8}
+
+
+def test_a_long_chain_of_titles_is_one_component(spark, tmp_path):
+    # A made-up chain: url i shares a title with url i + 1, 40 links long.
+    n = 41
+    nodes = spark.createDataFrame([(f"u{i:03d}",) for i in range(n)], "url string")
+    links = spark.createDataFrame(
+        [(f"u{i:03d}", f"t{i}") for i in range(n - 1)] + [(f"u{i + 1:03d}", f"t{i}") for i in range(n - 1)],
+        "url string, story_title string",
+    )
+    got = st.link_components(nodes, links, str(tmp_path / "labels")).collect()
+    assert {(r.component, r.size) for r in got} == {("u000", n)}
+    assert len(list((tmp_path / "labels").iterdir())) < 20
