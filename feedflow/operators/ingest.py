@@ -105,7 +105,12 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 
 def rejects(topic: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Quarantine side output: each rejected record with its reason and raw text."""
+    """Quarantine side output: each rejected record with its reason and raw text.
+
+    A filter on decoded fields is pushed below the decode and parses the JSON
+    again; over large topics, stage the decoded topic first (as the ingest
+    jobs do) and filter the staged table.
+    """
     decoded = with_batch_and_reason(decode_topic(topic, keep_value=True), batch_seconds)
     return decoded.where(F.col("reason").isNotNull()).select(
         "partition_no", "offset_no", "arrived_at", "batch_id", "reason",
