@@ -11,7 +11,8 @@ parallel across executors. A transport answers one request:
 - `http` calls the endpoint given by the `url` option with `apiKey`,
   `category`, `country` and `pageSize`, with a timeout. The key is read
   from the `api_key` option or the environment variable named by
-  `api_key_env`, and never enters a row, an error text or a log.
+  `api_key_env`, and never enters a row, an error text or a log. With
+  `retries`, timeouts, transport errors, 429 and 5xx answers are retried.
 - `replay` answers from saved responses (a table shaped like the response
   log), which makes runs repeatable and needs no network.
 
@@ -130,9 +131,17 @@ def _answer(options: dict, requests: list[dict]) -> Iterator[tuple]:
             for response in logged:
                 yield base + tuple(response[c] for c in _RESPONSE_COLUMNS)
         else:
-            # One live attempt per request; the request id identifies its answer.
-            response = _http(options, request)
-            yield base + (request["request_id"],) + tuple(response[c] for c in _RESPONSE_COLUMNS[1:])
+            # Timeouts, transport errors, 429 and 5xx are retried up to `retries`
+            # times; every attempt is a row, numbered from 1.
+            retries = int(options.get("retries", "0"))
+            for attempt in range(1, retries + 2):
+                response = _http(options, request)
+                response["attempt"] = attempt
+                response_id = request["request_id"] * 100 + attempt
+                yield base + (response_id,) + tuple(response[c] for c in _RESPONSE_COLUMNS[1:])
+                status = response["http_status"]
+                if status is not None and status != 429 and status < 500:
+                    break
 
 
 class HeadlineReader(DataSourceReader):

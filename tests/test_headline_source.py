@@ -26,3 +26,25 @@ def test_unreachable_api_gives_failed_rows_without_the_key(spark, sf0001):
     assert len(rows) == requests
     assert all(r.http_status is None and r.body is None and r.error.startswith("request failed") for r in rows)
     assert not any(secret in str(v) for r in rows for v in r)
+
+
+def test_retries_are_logged_as_attempts(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from feedflow.operators.responses import answered_source_rows
+
+    headlines.register(spark)
+    # An address that cannot be reached, for the test: every attempt fails.
+    rows = (
+        spark.read.format("headlines")
+        .option("requests", table_path(sf0001, "headline_requests"))
+        .option("url", "http://127.0.0.1:9/v2/top-headlines")
+        .option("timeout", "1")
+        .option("retries", "1")
+        .option("partitions", "2")
+        .load()
+    )
+    per_request = rows.groupBy("request_id").agg(F.sort_array(F.collect_list("attempt")).alias("attempts"))
+    assert {tuple(r.attempts) for r in per_request.collect()} == {(1, 2)}
+    status = answered_source_rows(rows)
+    assert {(r.status, r.attempts) for r in status.select("status", "attempts").distinct().collect()} == {("failed", 2)}
