@@ -92,8 +92,26 @@ def latest_snapshots(spark: SparkSession, root: str, name: str) -> dict[int, tup
     return newest
 
 
+def touch_marker(spark: SparkSession, root: str, folder: str, name: str) -> None:
+    """Create an empty marker file `<root>/<folder>/<name>`."""
+    fs, marker = _fs(spark, os.path.join(root, folder, name))
+    fs.create(marker, True).close()
+
+
+def marker_names(spark: SparkSession, root: str, folder: str) -> list[str]:
+    fs, path = _fs(spark, os.path.join(root, folder))
+    if not fs.exists(path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(path)]
+
+
 def committed_paths(
-    spark: SparkSession, root: str, name: str, by_day: bool = False, days: list[int] | None = None
+    spark: SparkSession,
+    root: str,
+    name: str,
+    by_day: bool = False,
+    days: list[int] | None = None,
+    min_epoch: int | None = None,
 ) -> list[str]:
     """Folders of output `name` that belong to a committed attempt.
 
@@ -123,7 +141,8 @@ def committed_paths(
         if snapshot is not None and (epoch, attempt) == snapshot:
             paths.append(attempt_dir.toString())
         elif chosen.get(epoch) == attempt and (snapshot is None or epoch > snapshot[0]):
-            paths.append(attempt_dir.toString())
+            if min_epoch is None or epoch >= min_epoch:
+                paths.append(attempt_dir.toString())
     return sorted(paths)
 
 
@@ -134,6 +153,7 @@ def read_committed(
     schema: T.StructType,
     by_day: bool = False,
     days: list[int] | None = None,
+    min_epoch: int | None = None,
 ) -> DataFrame:
     """Rows of output `name` from committed attempts only, with their epoch (and day when laid out by day)."""
     extra = [T.StructField("day", T.IntegerType())] if by_day else []
@@ -141,7 +161,7 @@ def read_committed(
         list(schema.fields) + extra
         + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
     )
-    paths = committed_paths(spark, root, name, by_day, days)
+    paths = committed_paths(spark, root, name, by_day, days, min_epoch)
     if not paths:
         return spark.createDataFrame([], full).drop("attempt")
     return spark.read.schema(full).option("basePath", os.path.join(root, name)).parquet(*paths).drop("attempt")

@@ -32,17 +32,29 @@ FEED_ROW = T.StructType(
     ]
 )
 _TOUCHED = T.StructType([T.StructField("category", T.StringType())])
+# Marker folder of epochs whose refresh rewrote every category.
+_FULL = "_full_refresh"
 
 
 class FeedRefresher:
     """Keeps `<feed_root>` equal to the latest feed of the store in `<store_root>`."""
 
-    def __init__(self, spark: SparkSession, feed_root: str, store_root: str, base: DataFrame | None, limit: int = 20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        feed_root: str,
+        store_root: str,
+        base: DataFrame | None,
+        limit: int = 20,
+        full_every: int | None = None,
+    ):
+        """`full_every` refreshes every category every that many epochs, so reads skip older refreshes."""
         self.spark = spark
         self.feed_root = feed_root
         self.store = IngestStream(spark, store_root)
         self.base = base
         self.limit = limit
+        self.full_every = full_every
 
     def _write(self, categories: DataFrame | None, epoch: int) -> None:
         store = self.store.store(self.base)
@@ -54,6 +66,8 @@ class FeedRefresher:
         touched = categories if categories is not None else store.select("category").distinct()
         touched.write.parquet(epochs.output_path(self.feed_root, "touched", epoch, attempt))
         epochs.commit(self.spark, self.feed_root, epoch, attempt)
+        if categories is None:
+            epochs.touch_marker(self.spark, self.feed_root, _FULL, str(epoch))
 
     def initialize(self) -> None:
         """Feed of every category of the current store, as epoch -1."""
@@ -61,6 +75,9 @@ class FeedRefresher:
 
     def refresh(self, epoch: int, categories: list[str]) -> None:
         """Recompute the feed of the given categories after ingest epoch `epoch`."""
+        if self.full_every and epoch % self.full_every == self.full_every - 1:
+            self._write(None, epoch)
+            return
         if not categories:
             return
         touched = self.spark.createDataFrame([(c,) for c in categories], _TOUCHED)
@@ -72,9 +89,11 @@ class FeedRefresher:
         By default `as_of` is the newest publication time in the feed, which is
         the newest in the store, since every category shows its newest article.
         """
-        rows = epochs.read_committed(self.spark, self.feed_root, "feed", FEED_ROW)
+        full = [int(name) for name in epochs.marker_names(self.spark, self.feed_root, _FULL)]
+        since = max(full) if full else None
+        rows = epochs.read_committed(self.spark, self.feed_root, "feed", FEED_ROW, min_epoch=since)
         versions = (
-            epochs.read_committed(self.spark, self.feed_root, "touched", _TOUCHED)
+            epochs.read_committed(self.spark, self.feed_root, "touched", _TOUCHED, min_epoch=since)
             .groupBy("category")
             .agg(F.max("epoch").alias("epoch"))
         )
