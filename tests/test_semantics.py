@@ -100,3 +100,29 @@ def test_source_filter_comes_before_the_limit(spark):
             for h in range(1, 60)]
     feed = fd.category_feed(_store(spark, rows), "sports", source="A", as_of=F.lit(T0)).collect()
     assert len(feed) == 20 and {r.source for r in feed} == {"A"}
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from feedflow.plans import feed_jobs, ingest_jobs, report_jobs
+
+    def snapshot():
+        volume = sorted(tuple(r) for r in report_jobs.publisher_daily_volume(spark, sf0001).collect())
+        counts = sorted(
+            (r.batch_id, r.records, r.accepted)
+            for r in ingest_jobs.ingest_batch_counts(spark, sf0001).collect()
+        )
+        feed = sorted(
+            (r.category, r.rank, r.url, r.time_ago)
+            for r in feed_jobs.latest_feed(spark, sf0001).collect()
+        )
+        return volume, counts, feed
+
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        elsewhere = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert in_utc == elsewhere
