@@ -52,8 +52,12 @@ def spread(df: DataFrame) -> DataFrame:
     many partitions as the cluster has cores are left as they are, so large
     topics pay no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
 

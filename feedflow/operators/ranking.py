@@ -22,6 +22,14 @@ def _orderings(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
+def _default_partitions(df: DataFrame) -> int:
+    """Twice the cluster's cores, or the shuffle partition setting when cores are not visible."""
+    try:
+        return df.sparkSession.sparkContext.defaultParallelism * 2
+    except Exception:  # sessions without a SparkContext
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def with_rank(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -35,7 +43,7 @@ def with_rank(
     """
     group_cols = list(group_cols)
     keys = [F.col(g) for g in group_cols] + _orderings(order)
-    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism * 2
+    parts = num_partitions or _default_partitions(df)
     laid = (
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
