@@ -23,11 +23,16 @@ def _orderings(order: Sequence[Column | str]) -> list[Column]:
 
 
 def _default_partitions(df: DataFrame) -> int:
-    """Twice the cluster's cores, or the shuffle partition setting when cores are not visible."""
+    """The larger of twice the cluster's cores and the shuffle partition setting.
+
+    Range partitions are not split later by adaptive execution, so the count
+    follows the setting a cluster sizes for its data.
+    """
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     try:
-        return df.sparkSession.sparkContext.defaultParallelism * 2
+        return max(configured, df.sparkSession.sparkContext.defaultParallelism * 2)
     except Exception:  # sessions without a SparkContext
-        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return configured
 
 
 def with_rank(
