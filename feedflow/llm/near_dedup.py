@@ -11,7 +11,8 @@ per shingle rather than one per shingle and place.
 Documents that agree on a whole band of places are candidates, and their
 texts are compared. To spare all pairs of a large bucket, each member is first
 compared with the most central one only. Links make groups; then members of a
-bucket that are still in different groups are compared with each other.
+bucket that are still in different groups are compared with each other, tile by
+tile within tasks, so that only the links found leave a task.
 
 Equal texts are handled as one. Words are split at white space and compared in
 small letters. A text of one to four words is a single shingle; texts without
@@ -22,6 +23,7 @@ Rows that repeat an id each count.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,8 @@ BANDS, BAND_PLACES = 25, 5
 PLACES = BANDS * BAND_PLACES
 #: Pairs that agree at fewer places are not compared text by text in the second step; a pair at 0.8 does so with probability 1e-4.
 LEAST_AGREEMENT = 83
+#: What a tile of a bucket holds at most, in characters; each text counts as TEXT_COST characters more.
+TILE_CHARS, TEXT_COST = 4_000_000, 2_000
 #: Bits of a shingle's hash; the text's number in its batch stands above them.
 HASH_BITS = U64(44)
 
@@ -113,6 +117,39 @@ def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out) if out else np.empty(0))
 
 
+def links_across(members: pd.DataFrame) -> pd.DataFrame:
+    """Links between the groups that meet in one tile of a bucket: for each text, one link to each other group.
+
+    Members have a node, label, part, places and text. Two parts of a bucket
+    meet in one tile; pairs within a part are left to the part's own tile.
+    """
+    common = members["label"].map(members["label"].value_counts())
+    members = members.iloc[np.argsort(common, kind="stable")]
+    node, label, part = (members[c].to_numpy() for c in ("node", "label", "part"))
+    places = np.stack(members["places"]).reshape(len(members), BANDS, BAND_PLACES)
+    band, two_parts = members["band"].iat[0], len(np.unique(part)) > 1
+    bags = [shingle_bag([text]) for text in members["text"]]
+    sizes = np.array([counts.sum() for _, counts in bags])
+    found = []
+    for i in range(len(members) - 1):
+        same = places[i + 1 :] == places[i]
+        meets = same.all(axis=2)
+        # A pair may share several bands; the first stands for all.
+        fits = (label[i + 1 :] != label[i]) & (meets.argmax(axis=1) == band) & (same.sum(axis=(1, 2)) >= LEAST_AGREEMENT)
+        others = i + 1 + np.flatnonzero(fits & ((part[i + 1 :] != part[i]) | (not two_parts)))
+        if not len(others):
+            continue
+        keys, counts = bags[i]
+        other_keys = np.concatenate([bags[j][0] for j in others])
+        other_counts = np.concatenate([bags[j][1] for j in others])
+        at = np.minimum(np.searchsorted(keys, other_keys), len(keys) - 1)
+        shared = np.where(keys[at] == other_keys, np.minimum(counts[at], other_counts), 0)
+        shared = np.add.reduceat(shared, np.cumsum([0, *(len(bags[j][0]) for j in others[:-1])]))
+        near = others[shared >= members["threshold"].iat[0] * (sizes[i] + sizes[others] - shared)]
+        found += [(node[i], node[near[j]]) for j in np.unique(label[near], return_index=True)[1]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
 def band_keys(places: Column) -> Column:
     """A hash of each band of a signature and its number."""
     return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice(places, i * BAND_PLACES + 1, BAND_PLACES)))
@@ -143,10 +180,7 @@ def label_groups(links: DataFrame, path: str) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
-    """One row per row of `docs`: its id, class_id (the smallest id of its group), class_size and links.
-
-    `links` counts the different texts found similar to the row's text.
-    """
+    """One row per row of `docs`: its id, class_id (the smallest id of its group) and class_size."""
     spark = docs.sparkSession
     run = new_run_dir(spark, "near-dedup")
 
@@ -156,12 +190,14 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     copy = F.unhex(F.md5(text))
-    rows = stored(docs.select(F.col(id_col).alias("id"), copy.alias("copy"), signature(text).alias("places")), "rows")
-    nodes = rows.groupBy("copy").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.any_value("places").alias("places"))
+    columns = [F.col(id_col).alias("id"), copy.alias("copy"), F.length(text).alias("chars"), signature(text).alias("places")]
+    rows = stored(docs.select(*columns), "rows")
+    of_text = [F.any_value(c).alias(c) for c in ("chars", "places")]
+    nodes = rows.groupBy("copy").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), *of_text)
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     with_words = nodes.where(F.exists("places", lambda p: p != -1))
-    entries = with_words.select("node", F.explode(band_keys(F.col("places"))).alias("bucket"))
+    entries = with_words.select("node", F.posexplode(band_keys(F.col("places"))).alias("band", "bucket"))
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(entries.join(sizes, "bucket"), "members")
     central = members.groupBy("node").agg(F.sum("size").alias("company"))
@@ -180,21 +216,21 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     labels = label_groups(links, f"{run}/groups")
     grouped = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     split = grouped.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    apart = grouped.join(split.select("bucket"), "bucket").join(with_words.select("node", "places"), "node")
-    left = apart.select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"), F.col("places").alias("places_a"))
-    right = apart.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"), F.col("places").alias("places_b"))
-    agreeing = F.size(F.filter(F.zip_with("places_a", "places_b", lambda x, y: x == y), lambda same: same))
-    # A pair may share several buckets; the one with the smallest key stands for all.
-    first = F.array_min(F.array_intersect(band_keys(F.col("places_a")), band_keys(F.col("places_b"))))
-    across = left.join(right, "bucket").where("label_a < label_b").where((agreeing >= LEAST_AGREEMENT) & (first == F.col("bucket")))
-    links = links.unionByName(stored(similar(across.select("a", "b")), "more-links"))
+    apart = grouped.join(split.select("bucket"), "bucket").join(with_words.select("node", "places", "chars"), "node")
+    apart = stored(apart.select("bucket", "band", "node", "label", "places", "chars"), "apart")
+    cost = F.sum(F.col("chars") + TEXT_COST)
+    parts = apart.groupBy("bucket").agg(F.ceil(cost / TILE_CHARS).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    tiles = apart.join(parts, "bucket").withColumn("part", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other"), "threshold": F.lit(threshold)})
+    across = tiles.join(texts, "node").groupBy("bucket", "low", "high").applyInPandas(links_across, "a long, b long")
+    links = links.unionByName(stored(across, "more-links"))
 
     labels = label_groups(links, f"{run}/all-groups")
-    degree = spark.read.parquet(f"{run}/all-groups/links").groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links"))
-    placed = nodes.drop("places").join(labels, "node", "left").join(degree, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    placed = nodes.drop("places").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     classes = placed.groupBy("label").agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"))
-    of_copy = stored(placed.join(classes, "label").select("copy", "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links")), "classes")
-    return rows.select("id", "copy").join(of_copy, "copy").select(F.col("id").alias(id_col), "class_id", "class_size", "links")
+    of_copy = stored(placed.join(classes, "label").select("copy", "class_id", "class_size"), "classes")
+    return rows.select("id", "copy").join(of_copy, "copy").select(F.col("id").alias(id_col), "class_id", "class_size")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
