@@ -31,6 +31,8 @@ LETTER, NUMBER, SPACE, OTHER = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Merged pre-tokens that a worker remembers before it starts afresh.
 REMEMBERED = 600_000
+#: Ids decoded in one step, unless one list is longer.
+DECODED_AT_ONCE = 200_000
 #: Displacements that the perfect hash tests in one step.
 TRIED_AT_ONCE = 64
 
@@ -274,14 +276,15 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     def bytes_of(lists: pa.Array) -> pa.Array:
         counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
         flat = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-        data, sizes = [], []
         ends = np.cumsum(counts)
-        step = 2048
-        for low in range(0, len(counts), step):
-            part = counts[low : low + step]
-            chunk, size = vocabulary.decode(flat[ends[low] - counts[low] : ends[low] - counts[low] + part.sum()], part)
+        data, sizes, low = [], [], 0
+        while low < len(counts):
+            done = ends[low] - counts[low]
+            high = max(low + 1, int(np.searchsorted(ends, done + DECODED_AT_ONCE, side="right")))
+            chunk, size = vocabulary.decode(flat[done : ends[high - 1]], counts[low:high])
             data.append(chunk)
             sizes.append(size)
+            low = high
         joined = np.concatenate(data) if data else np.empty(0, np.uint8)
         sizes = np.concatenate(sizes) if sizes else np.empty(0, np.int64)
         return pa.Array.from_buffers(pa.binary(), len(counts), [None, _offsets(sizes), pa.py_buffer(joined)])

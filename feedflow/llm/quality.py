@@ -167,7 +167,7 @@ def features_of(texts: pa.Array) -> pa.Array:
     return pa.array([row.tobytes() for text in texts.to_pylist() for row in features(TextBatch([text or ""]))], pa.binary())
 
 
-def fit_quality(docs: DataFrame, text_col: str = "text", sample: int = 3_000) -> np.ndarray:
+def fit_quality(docs: DataFrame, text_col: str = "text", sample: int = 2_000) -> np.ndarray:
     """The scorer's weights, from the votes on all documents and about `sample` documents to train on."""
     voted = docs.select(votes_of(text_col).alias("votes")).groupBy("votes").count().toPandas()  # at most 3**8 + 1 rows
     if voted.empty:

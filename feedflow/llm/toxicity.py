@@ -30,7 +30,7 @@ BUCKETS = 1 << 18
 #: A feature marks toxic words if it is in this share of toxic documents, and this many times rarer in clean ones.
 LEAST_SHARE, LEAST_RATIO = 0.02, 20
 #: Characters scored together: many texts share each turn of the chain's loops.
-SCORED_CHARS = 1 << 22
+SCORED_CHARS = 1 << 21
 
 
 @dataclass
@@ -61,7 +61,7 @@ def tokens_of(batch: TextBatch) -> Tokens:
     start, end, text = start[order], end[order], text[order]
     stems = [np.where(end - start >= n, batch.span_hash(start, np.minimum(start + n, end)) + U64(n), U64(0)) for n in STEMS]
     features = np.column_stack((batch.span_hash(start, end), *stems)) % U64(BUCKETS)
-    return Tokens(start, end, text, features.astype(np.int64), np.bincount(place[order]))
+    return Tokens(start, end, text, features.astype(np.int32), np.bincount(place[order]))
 
 
 @dataclass
@@ -127,7 +127,7 @@ def train_chain(texts: list[str], toxic: np.ndarray, turns: int = 40, rate: floa
     later = np.arange(tokens.active[0], len(state))
     seen = np.bincount(2 * state[tokens.previous[later]] + state[later], minlength=4).reshape(2, 2)
     used, place = np.unique(tokens.features, return_inverse=True)
-    place = place.reshape(tokens.features.shape)
+    place = place.astype(np.int32).reshape(tokens.features.shape)
     values = np.zeros(len(used) + 4)
     values[-4:] = model.steps.ravel()
     slope, square = np.zeros(len(values)), np.zeros(len(values))
@@ -156,7 +156,7 @@ def calibrate(signal: np.ndarray, toxic: np.ndarray, decay: float = 0.5) -> tupl
     return float(values[0]), float(values[1])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ChainModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 800, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ChainModel:
     """Train on up to `per_class` toxic and as many clean documents, chosen by a hash of their id."""
     known = labels.where(F.col(id_col).isNotNull()).select(id_col, F.col(label_col).alias("_toxic"))
     chosen = [known.where(F.col("_toxic") == value).orderBy(F.xxhash64(id_col), id_col).limit(per_class) for value in (0, 1)]

@@ -71,13 +71,15 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers) + "\r\n").encode() + block + b"\r\n\r\n"
 
 
-def with_references(pages: DataFrame) -> DataFrame:
+def with_references(pages: DataFrame, path: str) -> DataFrame:
     """page_id, url, html, the payload's digest, and for revisits the page referred to."""
     html = F.coalesce("html", F.lit(""))
     digested = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
     long_ones = digested.where(F.octet_length("html") >= REVISIT_FROM)
     shared = long_ones.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("page_id").alias("first")).where("n > 1")
-    return digested.join(shared.select("digest", "first"), "digest", "left").withColumn(
+    # Written first: knowing the table's size, Spark need not move all payloads to join a small one.
+    shared.select("digest", "first").write.parquet(f"{path}/repeated")
+    return digested.join(pages.sparkSession.read.parquet(f"{path}/repeated"), "digest", "left").withColumn(
         "refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     )
 
@@ -93,7 +95,7 @@ def shard_bounds(pages: DataFrame, shard_bytes: int) -> np.ndarray:
 
 
 def write_archives(
-    pages: DataFrame, path: str, shard_bytes: int = 1 << 28, roll_bytes: int = 1 << 26, date: str = "1970-01-01T00:00:00Z"
+    pages: DataFrame, path: str, shard_bytes: int = 1 << 25, roll_bytes: int = 1 << 26, date: str = "1970-01-01T00:00:00Z"
 ) -> DataFrame:
     """Archive pages (page_id, url, html) under `path`; returns the manifest, also kept there as a table.
 
@@ -145,7 +147,7 @@ def write_archives(
     for folder in ("data", "unfinished"):
         store.create_dir(f"{root}/{folder}", recursive=True)
     # Ids travel as nullable integers: as floats, large ones would lose digits.
-    placed = with_references(pages).withColumn("shard", shard_of("page_id")).repartitionById(len(bounds) + 1, F.col("shard"))
+    placed = with_references(pages, path).withColumn("shard", shard_of("page_id")).repartitionById(len(bounds) + 1, F.col("shard"))
     ordered = placed.sortWithinPartitions("page_id", "digest", "url").select(
         F.col("page_id").cast("decimal(20,0)"), "url", "html", "digest", F.col("refers_to").cast("decimal(20,0)")
     )
