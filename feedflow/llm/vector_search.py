@@ -198,7 +198,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, block: int = 8_19
 
     def look(nodes: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if nodes.empty or asked.empty:
-            return pd.DataFrame({"query_id": [], "members": [], "score": []})
+            return pd.DataFrame({"query_id": [], "members": [], "score": []}, dtype=object)
         nodes = nodes.sort_values("node", ignore_index=True)
         exact = np.stack(nodes["vector"])
         depth = nodes["links"].map(len).to_numpy()
