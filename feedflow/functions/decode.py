@@ -12,14 +12,14 @@ from pyspark.sql import types as T
 
 from feedflow.schemas import MESSAGE, MESSAGE_FIELDS
 
-_CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(list(MESSAGE.fields) + [T.StructField(_CORRUPT, T.StringType())])
-_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Standard JSON only: no single quotes, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 
 # Accepted publication times: a date, or a date and time with an optional
 # fraction and an optional zone (Z or +HH:MM / -HH:MM). Groups: date, time,
 # first three fraction digits, zone.
-PUBLISHED_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,3})\d*)?(Z|[+-]\d{2}:\d{2})?)?$"
+PUBLISHED_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,3})\d*)?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def value_to_string(value: Column) -> Column:
@@ -32,46 +32,49 @@ def readable_value(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def json_document(value: Column) -> Column:
-    """Topic bytes parsed once against the message schema (with a corrupt-record field)."""
-    return F.from_json(value.cast("string"), _DECODE_SCHEMA, _DECODE_OPTIONS)
-
+def json_objects(text: Column, fields: T.StructType) -> Column:
+    """Parse `text` as the first element of an array that ends with a seal made from the text.
 
-def message_from_document(value: Column, document: Column) -> Column:
-    """The decoded struct of `decode_message`, from bytes and their already parsed document."""
-    text = value.cast("string")
-    parsed = (
-        text.isNotNull()
-        & F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        & F.rtrim(text).endswith("}")
-        & document.isNotNull()
-        & document.getField(_CORRUPT).isNull()
+    The JSON reader stops after the first complete value. Only if the text is
+    exactly one value does the array hold two elements, the seal last.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), F.md5(text), F.lit('"}]'))
+    element = T.StructType([*fields.fields, T.StructField(_SEAL, T.StringType())])
+    return F.from_json(sealed, T.ArrayType(element), STRICT_JSON)
+
+
+def is_json_object(text: Column, objects: Column) -> Column:
+    """Whether `text` is one JSON object, given what `json_objects` made of it."""
+    return F.coalesce(
+        F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+        & (F.size(objects) == 2)
+        & (F.get(objects, F.lit(1)).getField(_SEAL) == F.md5(text)),
+        F.lit(False),
     )
-    fields = [F.when(parsed, document.getField(name)).alias(name) for name in MESSAGE_FIELDS]
-    return F.struct(parsed.alias("parsed"), *fields)
 
 
-def decode_message(value: Column) -> Column:
-    """Decode topic bytes into a struct of the six message fields plus `parsed`.
+def json_document(value: Column) -> Column:
+    """Topic bytes parsed once against the message schema, for `message_from_document`."""
+    return json_objects(value.cast("string"), MESSAGE)
 
-    `parsed` is true only for valid UTF-8 that holds a JSON object. Keys match
+
+def message_from_document(value: Column, document: Column) -> Column:
+    """A struct of the six message fields plus `parsed`, from bytes and their already parsed document.
+
+    `parsed` is true only for valid UTF-8 that holds one JSON object. Keys match
     case-sensitively, missing keys and JSON nulls give null, non-string values
     give their compact JSON text, and extra keys are ignored. When `parsed` is
     false every field is null.
     """
     text = value.cast("string")
-    decoded = F.from_json(text, _DECODE_SCHEMA, _DECODE_OPTIONS)
-    # The JSON reader stops after the first value; text after the closing
-    # brace means the record is not one JSON object.
-    parsed = (
-        text.isNotNull()
-        & F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        & F.rtrim(text).endswith("}")
-        & decoded.isNotNull()
-        & decoded.getField(_CORRUPT).isNull()
-    )
-    fields = [F.when(parsed, decoded.getField(name)).alias(name) for name in MESSAGE_FIELDS]
-    return F.struct(parsed.alias("parsed"), *fields)
+    parsed = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & is_json_object(text, document)
+    message = F.get(document, F.lit(0))
+    return F.struct(parsed.alias("parsed"), *[F.when(parsed, message.getField(name)).alias(name) for name in MESSAGE_FIELDS])
+
+
+def decode_message(value: Column) -> Column:
+    """Decode topic bytes in one expression; see `message_from_document`."""
+    return message_from_document(value, json_document(value))
 
 
 def parse_published(text: Column) -> Column:

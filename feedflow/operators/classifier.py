@@ -29,7 +29,7 @@ def is_test_example(url: Column) -> Column:
 
 
 def build_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
-    labels = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip")
+    labels = StringIndexer(inputCol="category", outputCol="label")
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", toLowercase=True)
     counts = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
     model = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")
@@ -38,7 +38,8 @@ def build_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipel
 
 def train(examples: DataFrame, path: str | None = None) -> PipelineModel:
     """Fit the pipeline on (title, description, category) rows; save it when `path` is given."""
-    fitted = build_pipeline().fit(examples.withColumn("text", article_text(F.col("title"), F.col("description"))))
+    labelled = examples.where(F.col("category").isNotNull())
+    fitted = build_pipeline().fit(labelled.withColumn("text", article_text(F.col("title"), F.col("description"))))
     if path is not None:
         fitted.write().save(path)
     return fitted
@@ -47,7 +48,9 @@ def train(examples: DataFrame, path: str | None = None) -> PipelineModel:
 def predict(model: PipelineModel, rows: DataFrame, allowed: list[str] | None = None) -> DataFrame:
     """Add `predicted`, a category name; with `allowed`, the best-scoring allowed category."""
     labels = model.stages[0].labelsArray[0]
-    scored = model.transform(rows.withColumn("text", article_text(F.col("title"), F.col("description"))))
+    scored = rows.withColumn("text", article_text(F.col("title"), F.col("description")))
+    for stage in model.stages[1:]:  # the first indexes known categories, which a row to predict need not have
+        scored = stage.transform(scored)
     if allowed is None:
         named = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels)).transform(scored)
     else:
@@ -57,4 +60,4 @@ def predict(model: PipelineModel, rows: DataFrame, allowed: list[str] | None = N
         options = [(i, name) for i, name in enumerate(labels) if name in allowed]
         best = F.greatest(*[F.struct(probs[i].alias("p"), F.lit(name).alias("name")) for i, name in options])
         named = scored.withColumn("predicted", best.getField("name"))
-    return named.drop("text", "tokens", "features", "rawPrediction", "probability", "prediction", "label")
+    return named.drop("text", "tokens", "features", "rawPrediction", "probability", "prediction")

@@ -6,8 +6,9 @@ of it, runs in a single task. Here rows are range-partitioned on
 position inside its partition comes from `monotonically_increasing_id`
 (whose low 33 bits count rows within the partition), and a small table of
 per-partition counts, summed in partition order, gives every partition its
-starting rank. That table has one row per (partition, group) pair, so it is
-bounded by partitions x groups and safe to broadcast.
+starting rank. The partitioned rows are written out before they are counted:
+Spark chooses range bounds from a sample, so computing them once for the
+counts and once for the ranks could place rows differently.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedflow.workspace import new_run_dir
+
 
 def _orderings(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
@@ -49,12 +52,16 @@ def with_rank(
     group_cols = list(group_cols)
     keys = [F.col(g) for g in group_cols] + _orderings(order)
     parts = num_partitions or _default_partitions(df)
-    laid = (
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'ranking')}/laid"
+    (
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .write.parquet(path)
     )
+    laid = spark.read.parquet(path)
     counts = laid.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
@@ -68,7 +75,7 @@ def with_rank(
     cond = F.col("_pid") == F.col("_s_pid")
     for g in group_cols:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_s_{g}"))
-    joined = laid.join(F.broadcast(starts), cond)
+    joined = laid.join(starts, cond)
     ranked = joined.withColumn(name, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long"))
     return ranked.drop("_pid", "_mid", "_first", "_before", "_s_pid", *[f"_s_{g}" for g in group_cols])
 

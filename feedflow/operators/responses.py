@@ -14,21 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedflow.functions.decode import encode_message
+from feedflow.functions.decode import STRICT_JSON, encode_message, is_json_object, json_objects
 from feedflow.schemas import API_ARTICLE, MESSAGE_FIELDS
 
 STATUS_OK = "ok"
 STATUS_EMPTY = "empty"
 STATUS_FAILED = "failed"
 
-_CORRUPT = "_corrupt_record"
 # The body is first read with `articles` as raw JSON text, so any JSON object
-# parses whatever its `articles` holds; the array is parsed in a second step.
-_BODY_SHAPE = T.StructType(
-    [T.StructField("articles", T.StringType()), T.StructField(_CORRUPT, T.StringType())]
-)
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-_ARTICLES = T.ArrayType(API_ARTICLE)
+# parses whatever its `articles` holds; the array and then each of its elements
+# are parsed in further steps, so one odd element does not lose the others.
+_BODY_SHAPE = T.StructType([T.StructField("articles", T.StringType())])
 
 
 def last_attempts(responses: DataFrame) -> DataFrame:
@@ -42,14 +38,10 @@ def last_attempts(responses: DataFrame) -> DataFrame:
 
 def parse_body(body):
     """(is a JSON object, articles array or null) for a response body column."""
-    shape = F.from_json(body, _BODY_SHAPE, _OPTIONS)
-    is_object = (
-        body.isNotNull()
-        & F.rtrim(body).endswith("}")
-        & shape.isNotNull()
-        & shape.getField(_CORRUPT).isNull()
-    )
-    articles = F.when(is_object, F.from_json(shape.getField("articles"), _ARTICLES))
+    objects = json_objects(body, _BODY_SHAPE)
+    is_object = is_json_object(body, objects)
+    elements = F.from_json(F.get(objects, F.lit(0)).getField("articles"), "array<string>", STRICT_JSON)
+    articles = F.when(is_object, F.transform(elements, lambda e: F.from_json(e, API_ARTICLE, STRICT_JSON)))
     return is_object, articles
 
 

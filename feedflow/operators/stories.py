@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def story_links(accepted_records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, links
 
 
-def link_components(nodes: DataFrame, links: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
+def link_components(nodes: DataFrame, links: DataFrame, work_dir: str) -> DataFrame:
     """Label every url with the smallest url connected to it through shared titles.
 
     Each round moves labels url -> title -> url by two min-aggregations
@@ -50,7 +51,7 @@ def link_components(nodes: DataFrame, links: DataFrame, work_dir: str, max_round
     """
     spark = nodes.sparkSession
     labels = nodes.select("url", F.col("url").alias("component"))
-    for round_no in range(max_rounds):
+    for round_no in count():
         by_title = links.join(labels, "url").groupBy("story_title").agg(F.min("component").alias("title_min"))
         offered = links.join(by_title, "story_title").groupBy("url").agg(F.min("title_min").alias("offer"))
         # Pointer jumping: a label is itself a url of the same group, so its own
@@ -73,8 +74,6 @@ def link_components(nodes: DataFrame, links: DataFrame, work_dir: str, max_round
         if labels.where(F.col("changed")).isEmpty():
             break
         labels = labels.drop("changed")
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.select("url", "component").join(sizes, "component").select("url", "component", "size")
 

@@ -29,8 +29,11 @@ def category_feed_as_written(spark: SparkSession, tables_dir: str, as_of=None) -
 def single_category_feed(
     spark: SparkSession, tables_dir: str, category: str = "general", source: str | None = None, as_of=None
 ) -> DataFrame:
-    """One category's latest feed, optionally for one publisher, reading only its partition."""
-    store = read_store(spark, tables_dir)
+    """One category's latest feed, optionally for one publisher, reading only its partition.
+
+    The clock defaults to the category's own newest article.
+    """
+    store = read_store(spark, tables_dir).where(F.col("category") == category)
     return fd.category_feed(store, category, source=source, as_of=fd.resolve_as_of(store, as_of))
 
 

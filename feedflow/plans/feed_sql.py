@@ -42,7 +42,8 @@ PUBLISHER_FEED_SQL = _latest_feed_over(
 
 # The single-category feed for its default category, 'general'.
 SINGLE_CATEGORY_FEED_SQL = _latest_feed_over(
-    "(SELECT * FROM news_articles WHERE category = 'general')", clock=_STORE_CLOCK
+    "(SELECT * FROM news_articles WHERE category = 'general')",
+    clock="(SELECT max(publishedat) FROM news_articles WHERE category = 'general')",
 )
 
 CATEGORY_FEED_AS_WRITTEN_SQL = f"""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedflow.functions import decode, display, ids
+from feedflow.operators import responses
 from feedflow.operators.cards import feed_cards, palette_darken
 
 
@@ -137,3 +138,26 @@ def test_cards_escape_text_and_link_only_http(spark):
     for card in cards.values():
         assert "<b>" not in card.html and "javascript:" not in card.html
     assert 'href="HTTPS://ok.example/a?x=1&amp;y=2"' in cards[1].html
+
+
+def test_only_one_strict_json_object_is_a_message(spark):
+    # Made-up values around the edge of what counts as one JSON object.
+    good = [b'{"title":"a"}\n', b'\t{"title":"a"}\t', b'{}']
+    bad = [b'{"title":"a"} {"title":"b"}', b'{"title":"a"}}', b'{"title":"a"}x}', b"{'title':'a'}", b'{"title":NaN}', b'{"title":"a"}]', b'{"title":"a"},{}', b'"{}"', b"[{}]"]
+    rows = _one_column(spark, good + bad, "binary").select("v", decode.decode_message(F.col("v")).alias("m")).collect()
+    assert {bytes(r.v) for r in rows if r.m.parsed} == set(good)
+
+
+def test_published_time_with_a_final_newline_is_rejected(spark):
+    rows = _one_column(spark, ["2026-03-02\n", "2026-03-02"], "string").select(decode.parse_published(F.col("v")).alias("t")).collect()
+    assert sorted(r.t is None for r in rows) == [False, True]
+
+
+def test_odd_array_elements_do_not_lose_the_other_articles(spark):
+    # Made-up response bodies.
+    bodies = ['{"articles":["x",{"title":"a"}]}\n', '{"articles":null}', '{"articles":[]}', "[1]"]
+    df = _one_column(spark, bodies, "string")
+    is_object, articles = responses.parse_body(F.col("v"))
+    rows = {r.v: (r.o, r.a) for r in df.select("v", is_object.alias("o"), articles.alias("a")).collect()}
+    assert rows[bodies[0]][0] and [a and a.title for a in rows[bodies[0]][1]][-1] == "a" and len(rows[bodies[0]][1]) == 2
+    assert rows[bodies[1]] == (True, None) and rows[bodies[2]] == (True, []) and rows[bodies[3]][0] is False

@@ -41,8 +41,14 @@ def test_feed_limits_per_category_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_global_rank_uses_a_range_partitioned_sort(spark, sf0001):
-    plan = _plan(with_rank(read_topic(spark, sf0001).select(*ing.ARRIVAL_ORDER), ing.ARRIVAL_ORDER))
-    assert "rangepartitioning" in plan
-    # The per-partition start ranks are a small table joined by broadcast, not a shuffle of the rows.
-    assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
+def test_global_rank_holds_when_the_range_sample_is_tiny(spark, sf001):
+    """Ranks must not depend on which range bounds Spark happens to sample."""
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(setting, "1")
+    try:
+        topic = read_topic(spark, sf001)
+        ranks = sorted((r.rank, r.arrived_at) for r in with_rank(topic, ing.ARRIVAL_ORDER).select("rank", "arrived_at").collect())
+    finally:
+        spark.conf.unset(setting)
+    assert [r for r, _ in ranks] == list(range(1, len(ranks) + 1))
+    assert [t for _, t in ranks] == sorted(t for _, t in ranks)
