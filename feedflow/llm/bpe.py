@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterable
 from functools import cache
 from heapq import heapify, heappop, heappush
 
@@ -24,13 +25,13 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.llm.text_arrays import U64, TextBatch, batches, mix, spread
+from feedflow.llm.text_arrays import U64, TextBatch, batches, mix, spread, strings
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Ends that stay one pre-token with their apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-#: Merged pre-tokens that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Merged pre-tokens that a worker gathers before it forgets those not seen since it last did.
+REMEMBERED = 220_000
 #: Ids decoded in one step, unless one list is longer.
 DECODED_AT_ONCE = 200_000
 #: Displacements that the perfect hash tests in one step.
@@ -198,7 +199,7 @@ class Vocabulary:
         self.code_start, self.code_count = batch.starts[entry], (batch.ends - batch.starts)[entry]
         self.slot_rank = np.fromiter(whole.values(), dtype=np.int32, count=len(whole))[entry]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts end to end, and the number of ids of each text."""
         parts = [self._encode_batch(TextBatch(run)) for run in batches(texts)]
         if not parts:
@@ -230,15 +231,17 @@ class Vocabulary:
 
     def _merge_all(self, joined: str, start: list[int], end: list[int]) -> list[bytes]:
         """The ids of each missed pre-token as packed 32-bit integers, remembered between batches."""
-        known = _merged.setdefault(self.name, {})
-        if len(known) > REMEMBERED:
-            known.clear()
+        recent, older = _merged.get(self.name, ({}, {}))
+        if len(recent) > REMEMBERED:
+            recent, older = {}, recent
+        _merged[self.name] = recent, older
         out = []
         for a, b in zip(start, end):
             piece = joined[a:b]
-            ids = known.get(piece)
+            ids = recent.get(piece)
             if ids is None:
-                ids = known[piece] = np.array(merge_pairs(piece.encode("utf-8"), self.ranks), np.int32).tobytes()
+                ids = older.get(piece) or np.array(merge_pairs(piece.encode("utf-8"), self.ranks), np.int32).tobytes()
+                recent[piece] = ids
             out.append(ids)
         return out
 
@@ -253,7 +256,7 @@ class Vocabulary:
         return self.all_bytes[self.byte_start[ids][token] + place], total[ends] - total[ends - counts]
 
 
-_merged: dict[str, dict[str, bytes]] = {}
+_merged: dict[str, tuple[dict[str, bytes], dict[str, bytes]]] = {}
 
 
 def _offsets(counts: np.ndarray) -> pa.Buffer:
@@ -264,7 +267,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The token ids of each text, as array<int>."""
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        ids, counts = vocabulary.encode([t or "" for t in texts.to_pylist()])
+        ids, counts = vocabulary.encode(strings(texts))
         return pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(counts) + 1, [None, _offsets(counts)]), pa.array(ids))
 
     return F.arrow_udf(ids_of, "array<int>")(text)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from feedflow.llm.text_arrays import SPACE, U64, TextBatch, batches, mix
+from feedflow.llm.text_arrays import SPACE, U64, TextBatch, batches, mix, strings
 from feedflow.workspace import new_run_dir
 
 SHINGLE_WORDS = 5
@@ -91,7 +91,7 @@ def bag_signatures(texts: list[str]) -> np.ndarray:
 
 @F.arrow_udf(ArrayType(IntegerType()))
 def signature(texts: pa.Array) -> pa.Array:
-    rows = [bag_signatures(run) for run in batches([t or "" for t in texts.to_pylist()])]
+    rows = [bag_signatures(run) for run in batches(strings(texts))]
     flat = np.concatenate(rows).astype(np.uint32).view(np.int32).ravel() if rows else np.empty(0, np.int32)
     return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * PLACES), pa.array(flat))
 

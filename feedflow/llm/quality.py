@@ -15,6 +15,8 @@ Rows are scored one by one, so repeated rows score alike.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, ByteType
 
-from feedflow.llm.text_arrays import CAPITAL, SPACE, U64, WORD, TextBatch, batches, mix
+from feedflow.llm.text_arrays import CAPITAL, SPACE, U64, WORD, TextBatch, batches, mix, strings
 
 #: Trait, and the values up to which it speaks for a good text and from which for a bad one.
 LABELLERS = {
@@ -145,7 +147,7 @@ def train_scorer(rows: np.ndarray, good: np.ndarray, turns: int = 200, rate: flo
     return weights * scale
 
 
-def score_texts(texts: list[str], weights: np.ndarray) -> np.ndarray:
+def score_texts(texts: Iterable[str], weights: np.ndarray) -> np.ndarray:
     """The probability that each text is good."""
     scores = []
     for run in batches(texts):
@@ -158,13 +160,13 @@ def score_texts(texts: list[str], weights: np.ndarray) -> np.ndarray:
 
 @F.arrow_udf(ArrayType(ByteType()))
 def votes_of(texts: pa.Array) -> pa.Array:
-    rows = [cast_votes(traits(TextBatch(run))) for run in batches([t or "" for t in texts.to_pylist()])]
+    rows = [cast_votes(traits(TextBatch(run))) for run in batches(strings(texts))]
     return pa.array(list(np.concatenate(rows).astype(np.int8)) if rows else [], pa.list_(pa.int8()))
 
 
 @F.arrow_udf(BinaryType())
 def features_of(texts: pa.Array) -> pa.Array:
-    return pa.array([row.tobytes() for text in texts.to_pylist() for row in features(TextBatch([text or ""]))], pa.binary())
+    return pa.array([row.tobytes() for text in strings(texts) for row in features(TextBatch([text]))], pa.binary())
 
 
 def fit_quality(docs: DataFrame, text_col: str = "text", sample: int = 2_000) -> np.ndarray:
@@ -190,6 +192,6 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text")
     """`docs` with `quality`, the probability of usable prose; a column of that name is replaced."""
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(score_texts([t or "" for t in texts.to_pylist()], weights), pa.float64())
+        return pa.array(score_texts(strings(texts), weights), pa.float64())
 
     return docs.withColumn("quality", F.arrow_udf(score, "double")(F.col(text_col)))

@@ -8,9 +8,10 @@ stands, and all spans of a batch are hashed at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
@@ -80,8 +81,13 @@ CAPITAL = np.array([c.isupper() for c in POINTS])
 SMALL = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in POINTS], dtype=np.uint32)
 
 
-def batches(texts: list[str], limit: int = BATCH_CHARS) -> Iterator[list[str]]:
-    """Cut a list of texts into consecutive runs of about `limit` characters; a longer text stands alone."""
+def strings(texts: pa.Array) -> Iterator[str]:
+    """The texts of a column one at a time, null as the empty text; a whole column of strings would be large."""
+    return (text.as_py() or "" for text in texts)
+
+
+def batches(texts: Iterable[str], limit: int = BATCH_CHARS) -> Iterator[list[str]]:
+    """Cut texts into consecutive runs of about `limit` characters; a longer text stands alone."""
     run: list[str] = []
     size = 0
     for text in texts:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.llm.text_arrays import U64, WORD, TextBatch, batches
+from feedflow.llm.text_arrays import U64, WORD, TextBatch, batches, strings
 
 #: Letters of the stems that are features besides the whole word.
 STEMS = (3, 4, 5, 6)
@@ -174,7 +174,7 @@ def score_toxicity(docs: DataFrame, model: ChainModel, text_col: str = "text", l
 
     def score(texts: pa.Array) -> pa.Array:
         scores, counts, starts, ends = [], [], [], []
-        for run in batches([t or "" for t in texts.to_pylist()], SCORED_CHARS):
+        for run in batches(strings(texts), SCORED_CHARS):
             tokens = tokens_of(TextBatch(run, fold_case=True))
             toxic, _ = model.marginals(tokens)
             scores.append(model.score(tokens, len(run), toxic))
