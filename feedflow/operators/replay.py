@@ -9,18 +9,18 @@ url becomes visible, or when that key gets a new version.
 
 1. Versions: kept rows collapsed per (key, visible-from hour), with the
    hour the next version of the key replaces them.
-2. Display segments: per (category, url), the representative key over
-   time (a running minimum over per-hour minima, so a url with many keys
-   collapses to one row per hour before any window runs), split by that
-   key's versions. A segment shows one fixed row over [from, to).
-3. Window pass: each segment is expanded over at most `window_hours` hours
-   from its start and ranked per (category, hour) with a group limit.
-4. Check: a segment cut off by the window can only matter at (c, h) if it
-   could outrank the 20th row found there. Its publication time is at most
-   the newest publication time of segments that started `window_hours` or
-   more before h. Pairs where the window pass found 20 rows all strictly
-   newer than that bound are exact. The rest are recomputed from every
-   segment covering h, through an interval join on the category.
+2. Display segments: per (category, url), the smallest visible key over
+   time, split by that key's versions. A segment shows one fixed row over
+   [from, to). Ids are hashes of the url, so a key keeps its url and the
+   smallest key is a running minimum; only null and empty urls share an id
+   and can take a key from each other, and such passing versions count for
+   each hour they last. Both are collapsed to one row per hour before any
+   window runs.
+3. Blocks: hours form a binary tree, and a segment's hours are cut into the
+   few largest blocks of that tree that cover them. Each block keeps its
+   `limit` newest rows; no other row of it can be in a feed of its hours.
+4. Feeds: each hour ranks the rows of the blocks that hold it. Their number
+   depends on the length of the history, not on the number of articles.
 """
 
 from __future__ import annotations
@@ -41,37 +41,51 @@ def _hour_after(micros: Column) -> Column:
 
 
 def versions(kept_rows: DataFrame, batch_seconds: int = ing.BATCH_SECONDS) -> DataFrame:
-    """Row versions with the hours they are visible: [from_h, to_h), micros; to_h null = open."""
+    """Row versions with the hours they are visible: [from_h, to_h), micros; to_h null = open.
+
+    `passing` marks versions whose key is later taken over by another url.
+    """
     start = F.col("batch_id") * F.lit(batch_seconds * 1_000_000)
     order = F.struct("batch_id", *ing.ARRIVAL_ORDER)
     per_hour = kept_rows.withColumn("from_h", _hour_after(start)).groupBy(
         "category", "publishedat", "new_id", "from_h"
     ).agg(F.max_by(F.struct("url", *_PAYLOAD), order).alias("_v"))
-    key = Window.partitionBy("category", "publishedat", "new_id").orderBy("from_h")
-    return per_hour.select(
-        "category", "publishedat", "new_id", "from_h",
-        F.lead("from_h").over(key).alias("to_h"),
+    key = Window.partitionBy("category", "publishedat", "new_id")
+    onward = key.orderBy("from_h")
+    followed = per_hour.withColumn("to_h", F.lead("from_h").over(onward)).withColumn(
+        "_taken", F.col("to_h").isNotNull() & ~F.col("_v.url").eqNullSafe(F.lead("_v.url").over(onward))
+    )
+    from_here = onward.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return followed.select(
+        "category", "publishedat", "new_id", "from_h", "to_h", F.max("_taken").over(from_here).alias("passing"),
         "_v.url", *[F.col(f"_v.{c}").alias(c) for c in _PAYLOAD],
     )
 
 
 def display_segments(vers: DataFrame) -> DataFrame:
     """Per (category, url): the row the feed shows, as segments [from_h, to_h)."""
-    first_seen = vers.groupBy("category", "url", "publishedat", "new_id").agg(F.min("from_h").alias("first_h"))
-    hourly_min = first_seen.groupBy("category", "url", "first_h").agg(
-        F.min(F.struct("publishedat", "new_id")).alias("_m")
-    )
-    running = Window.partitionBy("category", "url").orderBy("first_h").rowsBetween(Window.unboundedPreceding, 0)
-    with_min = hourly_min.withColumn("_rep", F.min("_m").over(running))
-    prev = Window.partitionBy("category", "url").orderBy("first_h")
-    changes = with_min.withColumn("_prev", F.lag("_rep").over(prev)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("_rep"))
+    row_key = F.struct("publishedat", "new_id")
+    nothing = F.lit(None)
+    lasting = vers.where(~F.col("passing")).groupBy("category", "url", F.col("from_h").alias("h")).agg(
+        F.min(row_key).alias("_lasting")
     )
+    spans = vers.where("passing").groupBy("category", "url", "from_h", "to_h").agg(F.min(row_key).alias("_key"))
+    # The hour after a span ends has no key of it: there the url may show another row.
+    passing = spans.withColumn("h", F.explode(F.sequence("from_h", "to_h", F.lit(HOUR_MICROS)))).groupBy(
+        "category", "url", "h"
+    ).agg(F.min(F.when(F.col("h") < F.col("to_h"), F.col("_key"))).alias("_passing"))
+    hourly = lasting.withColumn("_passing", nothing).unionByName(passing.withColumn("_lasting", nothing)).groupBy(
+        "category", "url", "h"
+    ).agg(F.min("_lasting").alias("_lasting"), F.min("_passing").alias("_passing"))
+    in_time = Window.partitionBy("category", "url").orderBy("h")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    smallest = hourly.withColumn("_rep", F.least(F.min("_lasting").over(so_far), F.col("_passing")))
+    changes = smallest.withColumn("_prev", F.lag("_rep").over(in_time)).where(~F.col("_rep").eqNullSafe(F.col("_prev")))
     reps = changes.select(
         "category", "url",
         F.col("_rep.publishedat").alias("publishedat"), F.col("_rep.new_id").alias("new_id"),
-        F.col("first_h").alias("rep_from"),
-        F.lead("first_h").over(prev).alias("rep_to"),
+        F.col("h").alias("rep_from"),
+        F.lead("h").over(in_time).alias("rep_to"),
     )
     v = vers.alias("v")
     r = reps.alias("r")
@@ -93,54 +107,41 @@ def display_segments(vers: DataFrame) -> DataFrame:
     return segments.where(F.col("to_h").isNull() | (F.col("from_h") < F.col("to_h")))
 
 
-def _rank(rows: DataFrame, limit: int) -> DataFrame:
-    w = Window.partitionBy("category", "h").orderBy(F.col("publishedat").desc(), F.col("new_id").asc())
+def _newest(rows: DataFrame, group_cols: list[str], limit: int) -> DataFrame:
+    w = Window.partitionBy(*group_cols).orderBy(F.col("publishedat").desc(), F.col("new_id").asc())
     return rows.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= limit)
 
 
-def hourly_feeds(
-    segments: DataFrame, first_h: int, last_h: int, limit: int = 20, window_hours: int = 24
-) -> DataFrame:
-    """Latest feed per (hour boundary h, category) for h in [first_h, last_h] (micros)."""
-    end = F.least(F.coalesce(F.col("to_h"), F.lit(last_h + HOUR_MICROS)), F.lit(last_h + HOUR_MICROS))
-    stop = F.least(end, F.col("from_h") + F.lit(window_hours * HOUR_MICROS))
-    start = F.greatest(F.col("from_h"), F.lit(first_h))
-    windowed = segments.where(start < stop).withColumn(
-        "h", F.explode(F.sequence(start, stop - F.lit(HOUR_MICROS), F.lit(HOUR_MICROS)))
-    )
-    top = _rank(windowed, limit)
+def _covering_blocks(start: Column, stop: Column, hours: int) -> Column:
+    """The largest blocks (level, block) that together hold the hours [start, stop); a block has 2**level hours."""
+    pieces = []
+    for level in range(hours.bit_length()):
+        low = F.shiftright(start + F.lit((1 << level) - 1), level)
+        high = F.shiftright(stop, level)
+        # An odd block at either end is not half of a larger block inside the range.
+        for odd, block in ((low, low), (high, high - 1)):
+            piece = F.struct(F.lit(level).alias("level"), block.cast("int").alias("block"))
+            pieces.append(F.when((low < high) & (odd % 2 == 1), piece))
+    return F.array_compact(F.array(*pieces))
 
-    # Newest publication among segments started window_hours or more before h.
-    hour_list = F.sequence(F.lit(first_h), F.lit(last_h), F.lit(HOUR_MICROS))
-    started = segments.groupBy("category", (F.col("from_h") + F.lit(window_hours * HOUR_MICROS)).alias("h")).agg(
-        F.max("publishedat").alias("_newest")
-    )
-    # One row per category and hour: bounded by the history's length, not by the data volume.
-    grid = segments.select("category").distinct().select("category", F.explode(hour_list).alias("h")).join(
-        started, ["category", "h"], "left"
-    )
-    upto = Window.partitionBy("category").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
-    bounds = grid.withColumn("bound", F.max("_newest").over(upto)).select("category", "h", "bound")
 
-    found = top.groupBy("category", "h").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("publishedat").alias("_oldest")
-    )
-    checked = bounds.join(found, ["category", "h"], "left").withColumn(
-        "exact",
-        F.col("bound").isNull() | ((F.coalesce(F.col("_n"), F.lit(0)) >= limit) & (F.col("_oldest") > F.col("bound"))),
-    )
-    exact_pairs = checked.where("exact").select("category", "h")
-    redo = checked.where(~F.col("exact")).select("category", "h").alias("q")
-    s = segments.alias("s")
-    covering = redo.join(
-        s,
-        (F.col("q.category") == F.col("s.category"))
-        & (F.col("s.from_h") <= F.col("q.h"))
-        & (F.col("s.to_h").isNull() | (F.col("q.h") < F.col("s.to_h"))),
-    ).select(F.col("q.h").alias("h"), "s.*")
-    redone = _rank(covering, limit)
-    kept = top.join(exact_pairs, ["category", "h"], "left_semi")
-    return kept.unionByName(redone.select(*kept.columns))
+def hourly_feeds(segments: DataFrame, first_h: int, last_h: int, limit: int = 20) -> DataFrame:
+    """Latest feed per (hour boundary h, category) for h in [first_h, last_h] (micros)."""
+    hours = (last_h - first_h) // HOUR_MICROS + 1
+
+    def hour_number(micros: Column) -> Column:
+        return F.greatest(F.lit(0), F.least(F.lit(hours), ing.floor_div(micros - F.lit(first_h), HOUR_MICROS))).cast("int")
+
+    stop = F.when(F.col("to_h").isNull(), F.lit(hours)).otherwise(hour_number(F.col("to_h")))
+    blocks = segments.withColumn("_b", F.explode(_covering_blocks(hour_number(F.col("from_h")), stop, hours)))
+    blocks = blocks.select("category", "_b.level", "_b.block", "publishedat", "new_id", "title", "description", "source", "url")
+    newest = _newest(blocks, ["category", "level", "block"], limit).drop("rank")
+    size = F.expr("shiftleft(1, level)")
+    first = size * F.col("block")
+    last = F.least(first + size, F.lit(hours)) - 1
+    by_hour = newest.withColumn("_hour", F.explode(F.sequence(first, last))).drop("level", "block")
+    by_hour = by_hour.withColumn("h", F.lit(first_h) + F.col("_hour") * F.lit(HOUR_MICROS)).drop("_hour")
+    return _newest(by_hour, ["category", "h"], limit)
 
 
 def feed_rows(hourly: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def topic_to_latest_feed(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     return fd.latest_feed(store, as_of=as_of)
 
 
-def hourly_feed_replay(spark: SparkSession, tables_dir: str, window_hours: int = 24) -> DataFrame:
+def hourly_feed_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest feed as it stood at every hour boundary of the topic's history.
 
     The topic is ingested into an empty store with the batch rules; the feed
@@ -128,7 +128,7 @@ def hourly_feed_replay(spark: SparkSession, tables_dir: str, window_hours: int =
     first_h, last_h = (span.lo // hour + 1) * hour, (span.hi // hour + 1) * hour
     rp.display_segments(rp.versions(kept)).write.parquet(f"{run_dir}/segments")
     segments = spark.read.parquet(f"{run_dir}/segments")
-    return rp.feed_rows(rp.hourly_feeds(segments, first_h, last_h, window_hours=window_hours))
+    return rp.feed_rows(rp.hourly_feeds(segments, first_h, last_h))
 
 
 def feed_churn_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

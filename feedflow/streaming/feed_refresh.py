@@ -31,7 +31,9 @@ FEED_ROW = T.StructType(
         T.StructField("url", T.StringType()),
     ]
 )
-_TOUCHED = T.StructType([T.StructField("category", T.StringType())])
+_CATEGORY = T.StructType([T.StructField("category", T.StringType())])
+# The newest stored article of each refreshed category; the feed may hide it as a repeat.
+_TOUCHED = T.StructType([*_CATEGORY.fields, T.StructField("newest", T.TimestampType())])
 # Marker folder of epochs whose refresh rewrote every category.
 _FULL = "_full_refresh"
 
@@ -63,7 +65,9 @@ class FeedRefresher:
         feed = fd.latest_feed(store, as_of=F.lit(None).cast("timestamp"), limit=self.limit).drop("time_ago")
         attempt = epochs.new_attempt()
         feed.select(*FEED_ROW.fieldNames()).write.parquet(epochs.output_path(self.feed_root, "feed", epoch, attempt))
-        touched = categories if categories is not None else store.select("category").distinct()
+        touched = store.groupBy("category").agg(F.max("publishedat").alias("newest"))
+        if categories is not None:  # a category may have lost its last article
+            touched = categories.join(touched, "category", "left")
         touched.write.parquet(epochs.output_path(self.feed_root, "touched", epoch, attempt))
         epochs.commit(self.spark, self.feed_root, epoch, attempt)
         if categories is None:
@@ -80,14 +84,13 @@ class FeedRefresher:
             return
         if not categories:
             return
-        touched = self.spark.createDataFrame([(c,) for c in categories], _TOUCHED)
+        touched = self.spark.createDataFrame([(c,) for c in categories], _CATEGORY)
         self._write(touched, epoch)
 
     def feed(self, as_of=None) -> DataFrame:
         """The served feed: each category's rows from its newest refresh, with ages at `as_of`.
 
-        By default `as_of` is the newest publication time in the feed, which is
-        the newest in the store, since every category shows its newest article.
+        By default `as_of` is the newest publication time in the store.
         """
         full = [int(name) for name in epochs.marker_names(self.spark, self.feed_root, _FULL)]
         since = max(full) if full else None
@@ -95,8 +98,8 @@ class FeedRefresher:
         versions = (
             epochs.read_committed(self.spark, self.feed_root, "touched", _TOUCHED, min_epoch=since)
             .groupBy("category")
-            .agg(F.max("epoch").alias("epoch"))
+            .agg(F.max("epoch").alias("epoch"), F.max_by("newest", "epoch").alias("newest"))
         )
-        current = rows.join(versions, ["category", "epoch"]).drop("epoch")
-        clock = fd.resolve_as_of(current, as_of)
+        current = rows.join(versions.drop("newest"), ["category", "epoch"]).drop("epoch")
+        clock = fd.resolve_as_of(versions.select(F.col("newest").alias("publishedat")), as_of)
         return current.withColumn("time_ago", time_ago(F.col("publishedat"), clock))

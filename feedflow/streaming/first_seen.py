@@ -4,12 +4,18 @@ A record is kept when no earlier accepted record with the same url arrived
 at most `horizon` seconds before it. The state per url is the arrival time
 of its latest record, so a url seen again after a longer gap is kept again.
 
-Records are grouped by url in each micro-batch and the groups are handled in
-Arrow batches by `applyInPandasWithState`; the decision is sequential within
-a url, which no built-in operator expresses. The state is checkpointed, so a
-restart gives the same result. Decisions are exact when the source delivers
-each url's records in arrival order across micro-batches, as a
-single-partition topic or an arrival-ordered topic folder does.
+Records are grouped by url in each micro-batch, and `applyInPandasWithState`
+hands each group over in Arrow batches; the decision is sequential within a
+url, which no built-in operator expresses. Records that follow each other
+within the horizon form a chain, of which only the first can be kept, so a
+group is folded to its chains batch by batch and a hot url needs no more
+memory than a rare one. The state is checkpointed, so a restart gives the
+same result. Decisions are exact when the source delivers each url's records
+in arrival order across micro-batches, as a single-partition topic or an
+arrival-ordered topic folder does.
+
+Times cross into Python as microseconds, since publication dates may lie
+outside what pandas can hold.
 """
 
 from __future__ import annotations
@@ -38,20 +44,34 @@ OUTPUT = T.StructType(
     ]
 )
 STATE = T.StructType([T.StructField("last_micros", T.LongType())])
-_INPUT_COLUMNS = [f.name for f in OUTPUT.fields] + ["arrived_micros"]
+TIMES = [f.name for f in OUTPUT.fields if isinstance(f.dataType, T.TimestampType)]
+IN_MICROS = T.StructType([T.StructField(f.name, T.LongType()) if f.name in TIMES else f for f in OUTPUT.fields])
+
+
+def chains(records: pd.DataFrame, horizon_micros: int) -> pd.DataFrame:
+    """The first record of each chain, with `last`, the latest arrival of the chain.
+
+    `records` may themselves be first records of chains found before.
+    """
+    ordered = records.sort_values(["arrived_at", "partition_no", "offset_no"], kind="stable", ignore_index=True)
+    reached = ordered["last"].cummax()
+    begins = ~(ordered["arrived_at"] - reached.shift() <= horizon_micros)
+    return ordered[begins].assign(last=reached.groupby(begins.cumsum()).last().to_numpy())
 
 
 def _keep_first_seen(horizon_micros: int):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(batches), ignore_index=True)
-        frame = frame.sort_values(["arrived_micros", "partition_no", "offset_no"], kind="stable")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for arrived in frame["arrived_micros"].tolist():
-            keep.append(last is None or arrived - last > horizon_micros)
-            last = arrived if last is None else max(last, arrived)
-        state.update((int(last),))
-        yield frame.loc[keep, [f.name for f in OUTPUT.fields]]
+        found = None
+        for batch in batches:
+            batch = batch.assign(last=batch["arrived_at"])
+            found = chains(batch if found is None else pd.concat([found, batch]), horizon_micros)
+        before = state.get[0] if state.exists else None
+        latest = int(found["last"].max())
+        if before is not None:
+            # A chain that goes on from an earlier micro-batch has been passed on already.
+            found = found[found["arrived_at"] - before > horizon_micros]
+        state.update((latest if before is None else max(before, latest),))
+        yield found[IN_MICROS.fieldNames()]
 
     return step
 
@@ -60,12 +80,13 @@ def first_seen(records: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> Da
     """Accepted records whose url was not seen within `horizon_seconds` before them (stream or batch)."""
     decoded = ing.accepted(ing.with_batch_and_reason(ing.decode_topic(records)))
     candidates = decoded.where(F.col("url").isNotNull() & (F.col("url") != "")).select(
-        *[f.name for f in OUTPUT.fields], F.unix_micros("arrived_at").alias("arrived_micros")
+        *[F.unix_micros(c).alias(c) if c in TIMES else F.col(c) for c in OUTPUT.fieldNames()]
     )
-    return candidates.groupBy("url").applyInPandasWithState(
+    kept = candidates.groupBy("url").applyInPandasWithState(
         _keep_first_seen(horizon_seconds * 1_000_000),
-        outputStructType=OUTPUT,
+        outputStructType=IN_MICROS,
         stateStructType=STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return kept.select(*[F.timestamp_micros(c).alias(c) if c in TIMES else F.col(c) for c in OUTPUT.fieldNames()])

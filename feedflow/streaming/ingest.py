@@ -2,7 +2,7 @@
 
 Each micro-batch (epoch) is handled by `IngestStream.process`:
 
-1. an empty micro-batch commits nothing (it writes no rows);
+1. an empty micro-batch writes and commits nothing;
 2. records are decoded once and cached for the epoch;
 3. every record goes to the `records` log with its reject reason; the
    rejects table is the part of that log with a reason;
@@ -144,10 +144,13 @@ class IngestStream:
     # -- writer ----------------------------------------------------------
 
     def process(self, records: DataFrame, epoch: int, report_categories: bool = False) -> list[str] | None:
-        """Handle one micro-batch of topic records; an empty one commits nothing.
+        """Handle one micro-batch of topic records; an empty one writes nothing.
 
         Returns the categories it wrote when `report_categories`, else None.
         """
+        if records.isEmpty():
+            log.info("epoch %d: empty, nothing written", epoch)
+            return None
         attempt = epochs.new_attempt()
         decoded = ing.with_batch_and_reason(ing.decode_topic(records, keep_value=True), self.batch_seconds)
         decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
@@ -178,10 +181,6 @@ class IngestStream:
         )
         records.write.mode("append").partitionBy("day", "epoch", "attempt").parquet(os.path.join(root, "records"))
         totals = Row(**observed.get)
-        if totals.records == 0:
-            log.info("epoch %d: empty, nothing committed", epoch)
-            return None
-
         categories = None
         if totals.lo is not None:
             days = list(range(_day_of(totals.lo, self.batch_seconds), _day_of(totals.hi, self.batch_seconds) + 1))

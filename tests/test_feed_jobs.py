@@ -50,12 +50,6 @@ def test_hourly_replay_matches_brute_force(spark, tables):
     assert assert_same_rows(df, feed_sql.HOURLY_FEED_REPLAY_SQL, tables) > 0
 
 
-def test_hourly_replay_is_exact_with_a_short_window(spark, sf0001):
-    # A one-hour window forces most (category, hour) pairs through the exact fallback.
-    df = feed_jobs.hourly_feed_replay(spark, sf0001, window_hours=1)
-    assert_same_rows(df, feed_sql.HOURLY_FEED_REPLAY_SQL, sf0001)
-
-
 def test_position_id_ingest_matches_sql(spark, tables):
     store = ingest_jobs.topic_ingest_position_ids(spark, tables)
     assert_same_rows(store, ingest_sql.STORE_AFTER_POSITION_INGEST_SQL, tables)
