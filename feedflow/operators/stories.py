@@ -97,19 +97,21 @@ def near_duplicates(titles: DataFrame, threshold: float = 0.8, min_words: int =
     """Pairs url_a < url_b whose title word sets have Jaccard similarity >= threshold.
 
     Exact all-pairs similarity join by prefix filtering: words are ordered by
-    how many titles hold them (rarest first), and two sets with Jaccard >= t
+    how many sets hold them (rarest first), and two sets with Jaccard >= t
     always share a word among the first |s| - ceil(t |s|) + 1 of each. Only
-    urls sharing such a rare prefix word are compared, after a size filter,
-    and every candidate is verified exactly.
+    sets sharing such a rare prefix word are compared, after a size filter,
+    and every candidate is verified exactly. Titles with the same words are
+    compared as one set; their urls are paired only when pairs are returned.
     """
-    sets = titles.select("url", title_words(F.col("title")).alias("words")).where(
+    members = titles.select("url", F.array_sort(title_words(F.col("title"))).alias("words")).where(
         F.size("words") >= min_words
-    ).withColumn("n", F.size("words"))
-    pairs_of_words = sets.select("url", "n", F.explode("words").alias("word"))
+    )
+    sets = members.select("words", F.size("words").alias("n")).distinct()
+    pairs_of_words = sets.select("words", "n", F.explode("words").alias("word"))
     frequency = pairs_of_words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     ordered = (
         pairs_of_words.join(frequency, "word")
-        .groupBy("url", "n")
+        .groupBy("words", "n")
         .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("ranked"))
     )
     # Bounds in exact integer arithmetic, the threshold as a fraction p / q:
@@ -123,8 +125,8 @@ def near_duplicates(titles: DataFrame, threshold: float = 0.8, min_words: int =
 
     prefix_len = (F.col("n") - at_least(F.col("n")) + 1).cast("int")
     prefixes = ordered.select(
-        "url", "n", F.posexplode(F.slice(F.col("ranked"), 1, prefix_len)).alias("pos", "entry")
-    ).select("url", "n", "pos", F.col("entry.word").alias("word"))
+        "words", "n", F.posexplode(F.slice(F.col("ranked"), 1, prefix_len)).alias("pos", "entry")
+    ).select("words", "n", "pos", F.col("entry.word").alias("word"))
     a, b = prefixes.alias("a"), prefixes.alias("b")
     # Overlap needed for Jaccard >= t between sets of sizes x and y: ceil(p (x + y) / (p + q)).
     needed = ing.floor_div((F.col("a.n") + F.col("b.n")) * F.lit(p) + F.lit(p + q - 1), p + q)
@@ -132,17 +134,19 @@ def near_duplicates(titles: DataFrame, threshold: float = 0.8, min_words: int =
     reachable = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
     candidates = (
         a.join(b, F.col("a.word") == F.col("b.word"))
-        .where(F.col("a.url") < F.col("b.url"))
+        .where(F.col("a.words") < F.col("b.words"))
         .where(F.col("b.n") >= at_least(F.col("a.n")))
         .where(F.col("a.n") >= at_least(F.col("b.n")))
         .where(reachable >= needed)
-        .select(F.col("a.url").alias("url_a"), F.col("b.url").alias("url_b"))
+        .select(F.col("a.words").alias("words_a"), F.col("b.words").alias("words_b"))
         .distinct()
     )
-    sa = sets.select(F.col("url").alias("url_a"), F.col("words").alias("wa"))
-    sb = sets.select(F.col("url").alias("url_b"), F.col("words").alias("wb"))
-    scored = candidates.join(sa, "url_a").join(sb, "url_b").select(
-        "url_a", "url_b",
-        (F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))).alias("similarity"),
+    shared = F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b"))
+    similar = candidates.withColumn("similarity", shared).where(F.col("similarity") >= threshold)
+    same = sets.select(F.col("words").alias("words_a"), F.col("words").alias("words_b"), F.lit(1.0).alias("similarity"))
+    left, right = members.toDF("url_1", "words_a"), members.toDF("url_2", "words_b")
+    across = similar.join(left, "words_a").join(right, "words_b")
+    within = same.join(left, "words_a").join(right, "words_b").where(F.col("url_1") < F.col("url_2"))
+    return across.unionByName(within).select(
+        F.least("url_1", "url_2").alias("url_a"), F.greatest("url_1", "url_2").alias("url_b"), "similarity"
     )
-    return scored.where(F.col("similarity") >= threshold)
