@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.operators import feed as fd
+from feedflow.operators import headline_changes as hc
 from feedflow.operators import ingest as ing
 from feedflow.operators import reports as rp
 from feedflow.operators.cards import palette_darken as darken_entries
@@ -140,3 +141,14 @@ def position_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce("lost_urls", F.lit(0)).cast("long").alias("lost_urls"),
         )
     )
+
+
+def article_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each article's title and description, and when it appeared and was replaced."""
+    return hc.revision_history(_accepted(spark, tables_dir, "article_revision_history"))
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words per category and day that rise most in the headlines against the week before."""
+    first_day = read_topic(spark, tables_dir).select(F.min(rp.utc_date(F.col("arrived_at")))).scalar()
+    return hc.rising_words(_accepted(spark, tables_dir, "trending_words"), first_day)

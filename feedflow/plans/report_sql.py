@@ -131,3 +131,37 @@ __all__ = [
     "PALETTE_DARKEN_SQL",
     "APPROX_TOP_PUBLISHERS_EXACT_SQL",
 ]
+
+ARTICLE_REVISION_HISTORY_SQL = f"""
+SELECT url, row_number() OVER w AS version, title, description, first_seen, last_seen,
+       lead(first_seen) OVER w AS replaced_at, records
+FROM (
+  SELECT url, title, description, min(arrived_at) AS first_seen, max(arrived_at) AS last_seen,
+         count(*) AS records, min((arrived_at, partition_no, offset_no)) AS first_record
+  FROM {_ACCEPTED} WHERE url <> '' GROUP BY url, title, description
+)
+WINDOW w AS (PARTITION BY url ORDER BY first_record)
+"""
+
+TRENDING_WORDS_SQL = rf"""
+WITH daily AS (
+  SELECT category, day, word, count(DISTINCT url) AS stories
+  FROM (
+    SELECT category, url, CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS day,
+           unnest(regexp_split_to_array(lower(title), '[^\p{{L}}\p{{Nd}}]+')) AS word
+    FROM {_ACCEPTED} WHERE url <> ''
+  ) WHERE word <> '' GROUP BY category, day, word
+), compared AS (
+  SELECT d.category, d.day, d.word, d.stories, coalesce(sum(b.stories), 0) AS earlier,
+         least(7, d.day - (SELECT min(CAST(arrived_at AT TIME ZONE 'UTC' AS DATE)) FROM topic_records)) AS days
+  FROM daily d LEFT JOIN daily b
+    ON b.category = d.category AND b.word = d.word AND b.day >= d.day - 7 AND b.day < d.day
+  GROUP BY d.category, d.day, d.word, d.stories
+)
+SELECT category, day, rank, word, stories, CAST(earlier AS DOUBLE) / days AS baseline,
+       stories - CAST(earlier AS DOUBLE) / days AS rise
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY category, day ORDER BY stories * days - earlier DESC, word) AS rank
+  FROM compared WHERE days > 0 AND stories * days > earlier
+) WHERE rank <= 10
+"""

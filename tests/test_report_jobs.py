@@ -24,6 +24,8 @@ EXACT = [
     ("category_variant_audit", report_sql.CATEGORY_VARIANT_AUDIT_SQL),
     ("palette_darken", report_sql.PALETTE_DARKEN_SQL),
     ("approx_top_publishers", report_sql.APPROX_TOP_PUBLISHERS_EXACT_SQL),
+    ("article_revision_history", report_sql.ARTICLE_REVISION_HISTORY_SQL),
+    ("trending_words", report_sql.TRENDING_WORDS_SQL),
 ]
 
 
