@@ -22,6 +22,8 @@ Rows that repeat an id each count.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -128,8 +130,8 @@ def links_across(members: pd.DataFrame) -> pd.DataFrame:
     node, label, part = (members[c].to_numpy() for c in ("node", "label", "part"))
     places = np.stack(members["places"]).reshape(len(members), BANDS, BAND_PLACES)
     band, two_parts = members["band"].iat[0], len(np.unique(part)) > 1
-    bags = [shingle_bag([text]) for text in members["text"]]
-    sizes = np.array([counts.sum() for _, counts in bags])
+    texts = members["text"].to_numpy()
+    bag = cache(lambda i: shingle_bag([texts[i]]))  # few members of a bucket agree at enough places to be compared
     found = []
     for i in range(len(members) - 1):
         same = places[i + 1 :] == places[i]
@@ -139,13 +141,14 @@ def links_across(members: pd.DataFrame) -> pd.DataFrame:
         others = i + 1 + np.flatnonzero(fits & ((part[i + 1 :] != part[i]) | (not two_parts)))
         if not len(others):
             continue
-        keys, counts = bags[i]
-        other_keys = np.concatenate([bags[j][0] for j in others])
-        other_counts = np.concatenate([bags[j][1] for j in others])
+        keys, counts = bag(i)
+        rivals = [bag(j) for j in others.tolist()]
+        first = np.cumsum([0, *(len(k) for k, _ in rivals[:-1])])
+        other_keys, other_counts = (np.concatenate(column) for column in zip(*rivals))
         at = np.minimum(np.searchsorted(keys, other_keys), len(keys) - 1)
-        shared = np.where(keys[at] == other_keys, np.minimum(counts[at], other_counts), 0)
-        shared = np.add.reduceat(shared, np.cumsum([0, *(len(bags[j][0]) for j in others[:-1])]))
-        near = others[shared >= members["threshold"].iat[0] * (sizes[i] + sizes[others] - shared)]
+        shared = np.add.reduceat(np.where(keys[at] == other_keys, np.minimum(counts[at], other_counts), 0), first)
+        total = counts.sum() + np.add.reduceat(other_counts, first) - shared
+        near = others[shared >= members["threshold"].iat[0] * total]
         found += [(node[i], node[near[j]]) for j in np.unique(label[near], return_index=True)[1]]
     return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
