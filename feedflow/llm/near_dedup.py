@@ -128,17 +128,18 @@ def links_across(members: pd.DataFrame) -> pd.DataFrame:
     common = members["label"].map(members["label"].value_counts())
     members = members.iloc[np.argsort(common, kind="stable")]
     node, label, part = (members[c].to_numpy() for c in ("node", "label", "part"))
-    places = np.stack(members["places"]).reshape(len(members), BANDS, BAND_PLACES)
+    places = np.stack(members["places"])
     band, two_parts = members["band"].iat[0], len(np.unique(part)) > 1
     texts = members["text"].to_numpy()
     bag = cache(lambda i: shingle_bag([texts[i]]))  # few members of a bucket agree at enough places to be compared
     found = []
     for i in range(len(members) - 1):
-        same = places[i + 1 :] == places[i]
-        meets = same.all(axis=2)
-        # A pair may share several bands; the first stands for all.
-        fits = (label[i + 1 :] != label[i]) & (meets.argmax(axis=1) == band) & (same.sum(axis=(1, 2)) >= LEAST_AGREEMENT)
+        agreement = np.count_nonzero(places[i + 1 :] == places[i], axis=1)
+        fits = (agreement >= LEAST_AGREEMENT) & (label[i + 1 :] != label[i])
         others = i + 1 + np.flatnonzero(fits & ((part[i + 1 :] != part[i]) | (not two_parts)))
+        # A pair may share several bands; the first stands for all.
+        meets = (places[others] == places[i]).reshape(-1, BANDS, BAND_PLACES).all(axis=2)
+        others = others[meets.argmax(axis=1) == band]
         if not len(others):
             continue
         keys, counts = bag(i)
