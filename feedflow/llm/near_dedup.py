@@ -25,7 +25,6 @@ from __future__ import annotations
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,21 +118,23 @@ def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out) if out else np.empty(0))
 
 
-def links_across(members: pd.DataFrame) -> pd.DataFrame:
+def links_across(members: pa.Table) -> pa.Table:
     """Links between the groups that meet in one tile of a bucket: for each text, one link to each other group.
 
     Members have a node, label, part, places and text. Two parts of a bucket
     meet in one tile; pairs within a part are left to the part's own tile.
     """
-    common = members["label"].map(members["label"].value_counts())
-    members = members.iloc[np.argsort(common, kind="stable")]
-    node, label, part = (members[c].to_numpy() for c in ("node", "label", "part"))
-    places = np.stack(members["places"])
-    band, two_parts = members["band"].iat[0], len(np.unique(part)) > 1
-    texts = members["text"].to_numpy()
-    bag = cache(lambda i: shingle_bag([texts[i]]))  # few members of a bucket agree at enough places to be compared
+    label = members["label"].to_numpy()
+    _, group, size = np.unique(label, return_inverse=True, return_counts=True)
+    order = np.argsort(size[group], kind="stable")
+    node, label, part = (members[c].to_numpy()[order] for c in ("node", "label", "part"))
+    places = members["places"].combine_chunks().flatten().to_numpy().reshape(-1, PLACES)[order]
+    band, threshold = (members[c][0].as_py() for c in ("band", "threshold"))
+    two_parts = part.min() < part.max()
+    # Few members of a bucket agree at enough places to be compared.
+    bag = cache(lambda i: shingle_bag([members["text"][int(order[i])].as_py()]))
     found = []
-    for i in range(len(members) - 1):
+    for i in range(len(node) - 1):
         agreement = np.count_nonzero(places[i + 1 :] == places[i], axis=1)
         fits = (agreement >= LEAST_AGREEMENT) & (label[i + 1 :] != label[i])
         others = i + 1 + np.flatnonzero(fits & ((part[i + 1 :] != part[i]) | (not two_parts)))
@@ -149,9 +150,10 @@ def links_across(members: pd.DataFrame) -> pd.DataFrame:
         at = np.minimum(np.searchsorted(keys, other_keys), len(keys) - 1)
         shared = np.add.reduceat(np.where(keys[at] == other_keys, np.minimum(counts[at], other_counts), 0), first)
         total = counts.sum() + np.add.reduceat(other_counts, first) - shared
-        near = others[shared >= members["threshold"].iat[0] * total]
+        near = others[shared >= threshold * total]
         found += [(node[i], node[near[j]]) for j in np.unique(label[near], return_index=True)[1]]
-    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+    a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
 
 def band_keys(places: Column) -> Column:
@@ -227,7 +229,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     tiles = apart.join(parts, "bucket").withColumn("part", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other"), "threshold": F.lit(threshold)})
-    across = tiles.join(texts, "node").groupBy("bucket", "low", "high").applyInPandas(links_across, "a long, b long")
+    tiles = tiles.select("bucket", "low", "high", "band", "node", "label", "part", "places", "threshold").join(texts, "node")
+    across = tiles.groupBy("bucket", "low", "high").applyInArrow(links_across, "a long, b long")
     links = links.unionByName(stored(across, "more-links"))
 
     labels = label_groups(links, f"{run}/all-groups")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from feedflow.llm import exact_dedup, near_dedup
@@ -85,13 +86,12 @@ def test_near_groups_are_the_connected_pairs(spark):
 
 
 def test_tiles_link_groups_across_parts():
-    import pandas as pd
-
     rng = random.Random(3)
     base = [str(rng.randrange(500)) for _ in range(200)]
     texts = [" ".join(base), edited(base, 2, rng), " ".join(reversed(base))]
     places = near_dedup.bag_signatures(texts)
     band = int((places[0] == places[1]).reshape(near_dedup.BANDS, -1).all(axis=1).argmax())
-    frame = pd.DataFrame({"node": [1, 2, 3], "label": [1, 2, 3], "part": [0, 1, 1], "places": list(places), "band": band, "text": texts, "threshold": 0.8})
-    links = near_dedup.links_across(frame)
-    assert [set(x) for x in links.to_numpy().tolist()] == [{1, 2}]
+    columns = {"node": [1, 2, 3], "label": [1, 2, 3], "part": [0, 1, 1], "places": places.tolist(), "text": texts}
+    members = pa.table(columns | {"band": [band] * 3, "threshold": [0.8] * 3})
+    links = near_dedup.links_across(members)
+    assert [set(x.values()) for x in links.to_pylist()] == [{1, 2}]
