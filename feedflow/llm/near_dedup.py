@@ -185,8 +185,17 @@ def label_groups(links: DataFrame, path: str) -> DataFrame:
         labels, turn = labels.select("node", "label"), turn + 1
 
 
-def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
-    """One row per row of `docs`: its id, class_id (the smallest id of its group) and class_size."""
+def text_key(text_col: str) -> Column:
+    """A hash that stands for the text itself; not one for which colliding texts can be made."""
+    return F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+
+
+def classify_texts(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """The rows of `docs` as (id, copy), and the group of each distinct text.
+
+    `copy` is the text's key. A group has class_id (its smallest id), class_copy
+    (the text that has this id, the smallest key if several do) and class_size.
+    """
     spark = docs.sparkSession
     run = new_run_dir(spark, "near-dedup")
 
@@ -195,7 +204,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return spark.read.parquet(f"{run}/{name}")
 
     text = F.coalesce(F.col(text_col), F.lit(""))
-    copy = F.unhex(F.md5(text))
+    copy = text_key(text_col)
     columns = [F.col(id_col).alias("id"), copy.alias("copy"), F.length(text).alias("chars"), signature(text).alias("places")]
     rows = stored(docs.select(*columns), "rows")
     of_text = [F.any_value(c).alias(c) for c in ("chars", "places")]
@@ -235,17 +244,27 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     labels = label_groups(links, f"{run}/all-groups")
     placed = nodes.drop("places").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    classes = placed.groupBy("label").agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"))
-    of_copy = stored(placed.join(classes, "label").select("copy", "class_id", "class_size"), "classes")
-    return rows.select("id", "copy").join(of_copy, "copy").select(F.col("id").alias(id_col), "class_id", "class_size")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "copy")).alias("first")
+    classes = placed.groupBy("label").agg(first, F.sum("copies").alias("class_size"))
+    of_copy = placed.join(classes, "label").select(
+        "copy", F.col("first.id").alias("class_id"), F.col("first.copy").alias("class_copy"), "class_size"
+    )
+    return rows.select("id", "copy"), stored(of_copy, "classes")
+
+
+def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
+    """One row per row of `docs`: its id, class_id (the smallest id of its group) and class_size."""
+    rows, classes = classify_texts(docs, id_col, text_col, threshold)
+    return rows.join(classes, "copy").select(F.col("id").alias(id_col), "class_id", "class_size")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` with one row of each group of near duplicates, that of the smallest id.
+    """`docs` with one row of each group of near duplicates: that of the smallest id, a null id only if there is no other.
 
-    Rows without an id stay only if their group has no id at all; a row that
-    repeats under one id stays once.
+    Ids may be missing, or stand for several texts: rows are told apart by id and text.
     """
-    groups = near_groups(docs, id_col, text_col)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("class_id"))).select(F.struct(id_col).alias("_key")).distinct()
-    return docs.withColumn("_key", F.struct(id_col)).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    _, classes = classify_texts(docs, id_col, text_col)
+    # A struct compares null ids as equal, and keeps the join and the last step on one partitioning.
+    kept = classes.where("copy = class_copy").select(F.struct(F.col("class_id").alias("id"), "copy").alias("_key"))
+    keyed = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), text_key(text_col).alias("copy")))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

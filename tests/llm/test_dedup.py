@@ -85,6 +85,16 @@ def test_near_groups_are_the_connected_pairs(spark):
     assert near_dedup.near_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_when_ids_are_missing_or_repeated(spark):
+    rng = random.Random(4)
+    words = [[f"{topic}.{rng.randrange(300)}" for _ in range(150)] for topic in range(6)]
+    alone = [" ".join(w) for w in words]
+    rows = [(None, alone[0]), (None, alone[1]), (None, alone[1]), (7, alone[2]), (7, alone[3]), (7, alone[3])]
+    rows += [(None, edited(words[4], 1, rng)), (9, alone[4]), (8, edited(words[4], 1, rng)), (None, None), (7, alone[5]), (3, edited(words[5], 1, rng))]
+    kept = near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter({rows[i]: 1 for i in (0, 1, 3, 4, 8, 9, 11)})
+
+
 def test_tiles_link_groups_across_parts():
     rng = random.Random(3)
     base = [str(rng.randrange(500)) for _ in range(200)]
