@@ -84,10 +84,16 @@ def exact_groups(
     )
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_copies(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    content_hash: Callable[[Column], Column] = content_md5,
+) -> DataFrame:
     """`docs` with one row of each group of equal texts; a row that repeats under one id stays once."""
-    kept = exact_groups(docs.select(id_col, text_col), id_col, text_col).where("kept")
+    # Rows are found again by a hash for which no colliding texts can be made; that of the groups may collide.
+    digest = F.unhex(F.sha2(content(F.col(text_col)), 256)).alias("_digest")
+    kept = exact_groups(docs.select(id_col, text_col, digest), id_col, text_col, content_hash).where("kept")
     # A struct compares null ids as equal, and keeps the join and the last step on one partitioning.
-    keys = kept.select(F.struct(id_col, "content_hash").alias("_key"))
-    keyed = docs.withColumn("_key", F.struct(F.col(id_col), content_md5(content(F.col(text_col))).alias("content_hash")))
-    return keyed.join(keys, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    keys = kept.select(F.struct(id_col, "_digest").alias("_key"))
+    return docs.withColumn("_key", F.struct(F.col(id_col), digest)).join(keys, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

@@ -29,8 +29,8 @@ def test_exact_groups_match_brute_force_even_with_colliding_hashes(spark):
     for content_hash in (exact_dedup.content_md5, lambda c: F.unhex(F.lit("00"))):
         rows = exact_dedup.exact_groups(docs, content_hash=content_hash).collect()
         assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in rows) == expected_groups(COPIES)
-    kept = exact_dedup.drop_copies(docs)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 5, 7]
+        kept = exact_dedup.drop_copies(docs, content_hash=content_hash)
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 5, 7]
     assert exact_dedup.exact_groups(docs.limit(0)).count() == 0
 
 
