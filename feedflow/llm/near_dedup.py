@@ -22,6 +22,7 @@ Rows that repeat an id each count.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
@@ -30,15 +31,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from feedflow.llm.text_arrays import SPACE, U64, TextBatch, batches, mix, strings
+from feedflow.llm.text_arrays import SPACE, U64, TextBatch, batches, mix, spread, strings
 from feedflow.workspace import new_run_dir
 
 SHINGLE_WORDS = 5
 #: 25 bands of 5 places: a pair at similarity 0.8 shares no band with probability 5e-5.
 BANDS, BAND_PLACES = 25, 5
 PLACES = BANDS * BAND_PLACES
-#: Pairs that agree at fewer places are not compared text by text in the second step; a pair at 0.8 does so with probability 1e-4.
-LEAST_AGREEMENT = 83
 #: What a tile of a bucket holds at most, in characters; each text counts as TEXT_COST characters more.
 TILE_CHARS, TEXT_COST = 4_000_000, 2_000
 #: Bits of a shingle's hash; the text's number in its batch stands above them.
@@ -118,6 +117,41 @@ def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out) if out else np.empty(0))
 
 
+class SharedShingles:
+    """The shingles of several texts, sorted so that all texts with a shingle stand together.
+
+    Comparing a text with all later ones costs a step per shingle that they
+    really share, so many texts that have little in common are cheap.
+    """
+
+    def __init__(self, texts: Iterable[str]):
+        keys, counts, owner, done = [], [], [], 0
+        for run in batches(texts):
+            run_keys, run_counts = shingle_bag(run)
+            keys.append(run_keys & ((U64(1) << HASH_BITS) - U64(1)))
+            counts.append(run_counts)
+            owner.append((run_keys >> HASH_BITS).astype(np.int64) + done)
+            done += len(run)
+        keys, counts, owner = (np.concatenate(column) for column in (keys, counts, owner))
+        self.size = np.bincount(owner, counts, minlength=done)
+        self.bounds = np.searchsorted(owner, np.arange(done + 1))
+        order = np.argsort(keys, kind="stable")
+        self.counts, self.owner, keys = counts[order], owner[order], keys[order]
+        self.place = np.empty_like(order)
+        self.place[order] = np.arange(len(order))
+        last = np.flatnonzero(np.diff(keys, append=~keys[-1:]))
+        self.later = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(len(keys))
+
+    def similarity(self, i: int) -> np.ndarray:
+        """The weighted Jaccard similarity of text i with each text; right for those after it only."""
+        own = self.place[self.bounds[i] : self.bounds[i + 1]]
+        shingle, turn = spread(self.later[own])
+        own = own[shingle]
+        at = own + 1 + turn
+        shared = np.bincount(self.owner[at], np.minimum(self.counts[at], self.counts[own]), minlength=len(self.size))
+        return shared / (self.size[i] + self.size - shared)
+
+
 def links_across(members: pa.Table) -> pa.Table:
     """Links between the groups that meet in one tile of a bucket: for each text, one link to each other group.
 
@@ -131,27 +165,17 @@ def links_across(members: pa.Table) -> pa.Table:
     places = members["places"].combine_chunks().flatten().to_numpy().reshape(-1, PLACES)[order]
     band, threshold = (members[c][0].as_py() for c in ("band", "threshold"))
     two_parts = part.min() < part.max()
-    # Few members of a bucket agree at enough places to be compared.
-    bag = cache(lambda i: shingle_bag([members["text"][int(order[i])].as_py()]))
+    # In many small tiles, every pair has met in an earlier band.
+    shingles = cache(lambda: SharedShingles(members["text"][i].as_py() for i in order.tolist()))
     found = []
     for i in range(len(node) - 1):
-        agreement = np.count_nonzero(places[i + 1 :] == places[i], axis=1)
-        fits = (agreement >= LEAST_AGREEMENT) & (label[i + 1 :] != label[i])
-        others = i + 1 + np.flatnonzero(fits & ((part[i + 1 :] != part[i]) | (not two_parts)))
+        others = i + 1 + np.flatnonzero((label[i + 1 :] != label[i]) & ((part[i + 1 :] != part[i]) | (not two_parts)))
         # A pair may share several bands; the first stands for all.
-        meets = (places[others] == places[i]).reshape(-1, BANDS, BAND_PLACES).all(axis=2)
-        others = others[meets.argmax(axis=1) == band]
-        if not len(others):
-            continue
-        keys, counts = bag(i)
-        rivals = [bag(j) for j in others.tolist()]
-        first = np.cumsum([0, *(len(k) for k, _ in rivals[:-1])])
-        other_keys, other_counts = (np.concatenate(column) for column in zip(*rivals))
-        at = np.minimum(np.searchsorted(keys, other_keys), len(keys) - 1)
-        shared = np.add.reduceat(np.where(keys[at] == other_keys, np.minimum(counts[at], other_counts), 0), first)
-        total = counts.sum() + np.add.reduceat(other_counts, first) - shared
-        near = others[shared >= threshold * total]
-        found += [(node[i], node[near[j]]) for j in np.unique(label[near], return_index=True)[1]]
+        earlier = places[others, : band * BAND_PLACES] == places[i, : band * BAND_PLACES]
+        others = others[~earlier.reshape(len(others), band, BAND_PLACES).all(axis=2).any(axis=1)]
+        if len(others):
+            near = others[shingles().similarity(i)[others] >= threshold]
+            found += [(node[i], node[near[j]]) for j in np.unique(label[near], return_index=True)[1]]
     a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
 

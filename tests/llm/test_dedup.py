@@ -105,3 +105,18 @@ def test_tiles_link_groups_across_parts():
     members = pa.table(columns | {"band": [band] * 3, "threshold": [0.8] * 3})
     links = near_dedup.links_across(members)
     assert [set(x.values()) for x in links.to_pylist()] == [{1, 2}]
+
+
+def test_tiles_compare_every_pair_however_few_places_agree():
+    base = [str(i) for i in range(204)]
+    # The first two have a similarity of 0.802.
+    texts = [" ".join(base[:182] + [f"{side}{i}" for i in range(22)]) for side in "ab"]
+    texts += [" ".join(base[:182] + ["c"] * 90)]
+    exact = [[jaccard(a, b) for b in texts] for a in texts]
+    shingles = near_dedup.SharedShingles(texts)
+    assert all(abs(shingles.similarity(i)[j] - exact[i][j]) < 1e-9 for j in range(3) for i in range(j))
+    places = np.arange(2 * near_dedup.PLACES, dtype=np.int32).reshape(2, -1)
+    places[1, : near_dedup.BAND_PLACES] = places[0, : near_dedup.BAND_PLACES]
+    columns = {"node": [1, 2], "label": [1, 2], "part": [0, 0], "places": places.tolist(), "text": texts[:2], "band": [0, 0]}
+    links = near_dedup.links_across(pa.table(columns | {"threshold": [0.8] * 2}))
+    assert [set(x.values()) for x in links.to_pylist()] == [{1, 2}]
