@@ -87,7 +87,7 @@ def linked_spans(text: str, base: list[Span], reach: int) -> list[Span]:
     scopes = [m.end() for m in BLANK_LINE.finditer(text)]
     found = [p for p, joins in zip(names, near(names, secrets, scopes, reach)) if joins]
     found += [p for p, joins in zip(random, near(random, identifiers, scopes, reach)) if joins]
-    if found or (keys and strong):
+    if secrets:
         ends = [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)]
         both = zip(ends, near(ends, identifiers, scopes, reach), near(ends, secrets, scopes, reach))
         found += [p for p, named, secret in both if named and secret]
