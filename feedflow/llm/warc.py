@@ -95,12 +95,13 @@ def shard_bounds(pages: DataFrame, shard_bytes: int) -> np.ndarray:
 
 
 def write_archives(
-    pages: DataFrame, path: str, shard_bytes: int = 1 << 25, roll_bytes: int = 1 << 26, date: str = "1970-01-01T00:00:00Z"
+    pages: DataFrame, path: str, shard_bytes: int = 1 << 25, roll_bytes: int = 1 << 22, date: str = "1970-01-01T00:00:00Z"
 ) -> DataFrame:
     """Archive pages (page_id, url, html) under `path`; returns the manifest, also kept there as a table.
 
     `path` must be reachable from every executor. A shard holds about
-    `shard_bytes` of html; `date` is the capture time written to the headers.
+    `shard_bytes` of html, which is several files of `roll_bytes` once compressed;
+    `date` is the capture time written to the headers.
     """
     spark = pages.sparkSession
     bounds = shard_bounds(pages, shard_bytes)

@@ -34,6 +34,13 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_a_shard_of_usual_size_is_cut_into_several_files(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    pages = [(i, "u", rng.bytes(100_000).hex()) for i in range(100)]
+    manifest = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w")).collect()
+    assert {r.shard for r in manifest} == {0} and len(manifest) > 1 and sum(r.records for r in manifest) == 100
+
+
 def test_url_verdicts_match_sql(spark, tables):
     assert assert_same_rows(jobs.url_verdicts(spark, tables), URL_VERDICTS_SQL, tables) > 0
 
