@@ -263,14 +263,22 @@ def _offsets(counts: np.ndarray) -> pa.Buffer:
     return pa.py_buffer(np.concatenate(([0], np.cumsum(counts))).astype(np.int32))
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of each text, as array<int>."""
+def _id_lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(counts) + 1, [None, _offsets(counts)]), pa.array(ids))
 
-    def ids_of(texts: pa.Array) -> pa.Array:
-        ids, counts = vocabulary.encode(strings(texts))
-        return pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(counts) + 1, [None, _offsets(counts)]), pa.array(ids))
 
-    return F.arrow_udf(ids_of, "array<int>")(text)
+def _decoded(ids: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id list, decoded in steps of bounded size."""
+    ends = np.cumsum(counts)
+    data, sizes, low = [np.empty(0, np.uint8)], [np.empty(0, np.int64)], 0
+    while low < len(counts):
+        done = ends[low] - counts[low]
+        high = max(low + 1, int(np.searchsorted(ends, done + DECODED_AT_ONCE, side="right")))
+        chunk, size = vocabulary.decode(ids[done : ends[high - 1]], counts[low:high])
+        data.append(chunk)
+        sizes.append(size)
+        low = high
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, _offsets(np.concatenate(sizes)), pa.py_buffer(np.concatenate(data))])
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -278,24 +286,20 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     def bytes_of(lists: pa.Array) -> pa.Array:
         counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        flat = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(counts)
-        data, sizes, low = [], [], 0
-        while low < len(counts):
-            done = ends[low] - counts[low]
-            high = max(low + 1, int(np.searchsorted(ends, done + DECODED_AT_ONCE, side="right")))
-            chunk, size = vocabulary.decode(flat[done : ends[high - 1]], counts[low:high])
-            data.append(chunk)
-            sizes.append(size)
-            low = high
-        joined = np.concatenate(data) if data else np.empty(0, np.uint8)
-        sizes = np.concatenate(sizes) if sizes else np.empty(0, np.int64)
-        return pa.Array.from_buffers(pa.binary(), len(counts), [None, _offsets(sizes), pa.py_buffer(joined)])
+        return _decoded(lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False), counts, vocabulary)
 
     return F.arrow_udf(bytes_of, "binary")(ids)
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
-    """All columns of `docs`, with `token_ids` and the `decoded` bytes; columns of those names are replaced."""
-    encoded = docs.withColumn("token_ids", encode(F.col(text_col), vocabulary))
-    return encoded.withColumn("decoded", decode(F.col("token_ids"), vocabulary))
+    """All columns of `docs`, with `token_ids` and the `decoded` bytes; columns of those names are replaced.
+
+    One function returns both: as two, the second would encode every text anew.
+    """
+
+    def coded(texts: pa.Array) -> pa.Array:
+        ids, counts = vocabulary.encode(strings(texts))
+        return pa.StructArray.from_arrays([_id_lists(ids, counts), _decoded(ids, counts, vocabulary)], ["token_ids", "decoded"])
+
+    both = F.arrow_udf(coded, "token_ids array<int>, decoded binary")(F.col(text_col))
+    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
