@@ -19,10 +19,10 @@ first and is never referred to.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
@@ -40,6 +40,9 @@ RECORD = "page_id long, url string, payload binary, payload_bytes long, payload_
 #: Ids looked at to place the shard bounds, about.
 SAMPLED_IDS = 20_000
 CHUNK = 1 << 20
+#: Most tasks that read archives; each reads several files where there are more.
+READING_TASKS = 10_000
+CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 
 
 def record_id(page_id: int | None) -> str:
@@ -58,8 +61,8 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
         ("WARC-Type", "response" if refers_to is None else "revisit"),
         ("WARC-Record-ID", record_id(page_id)),
         ("WARC-Date", date),
-        # Characters that could end a header line are escaped, as is the escape sign itself.
-        ("WARC-Target-URI", quote(url or "", safe=":/?#[]@!$&'()*+,;=~ ")),
+        # Only characters that could end a header line are escaped; urls without them come back unchanged.
+        ("WARC-Target-URI", CONTROL.sub(lambda m: f"%{ord(m[0]):02X}", url or "")),
         ("WARC-Payload-Digest", f"sha256:{digest}"),
         ("Content-Type", "application/http; msgtype=response"),
     ]
@@ -215,4 +218,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     files = spark.read.parquet(f"{path}/manifest").select("file")
-    return files.repartition(F.col("file")).mapInArrow(read, RECORD)
+    # A given number of partitions stays: file names are so short that Spark would otherwise read all archives in one task.
+    tasks = max(1, min(files.count(), READING_TASKS))
+    return files.repartition(tasks).mapInArrow(read, RECORD)
