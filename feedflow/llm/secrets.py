@@ -4,7 +4,7 @@ Plain patterns find assignments of secrets, access keys and long hexadecimal
 strings. A credential often comes in parts that are harmless alone: a user
 name, a random-looking string, an endpoint. Such weak candidates are reported
 only together: parts of a text join when they lie in the same scope (text
-between blank lines) and their intervals, widened by `reach`, overlap. A weak
+between blank lines), do not overlap, and lie within `reach` of each other. A weak
 identifier needs a secret, a weak secret needs an identifier, and an endpoint
 needs both.
 
@@ -15,7 +15,8 @@ repeated rows get equal results and no row needs a shuffle.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -49,48 +50,49 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def near(parts: list[Span], others: list[Span], scopes: list[int], reach: int) -> list[bool]:
-    """For each part, whether one of the others lies in its scope and within reach; both lists are sorted by start.
+class Neighbours:
+    """Finds which of some spans lie in a part's scope, within `reach` of it and apart from it."""
 
-    The last other that starts before the part's widened end is not always the
-    one that ends last, so a running maximum of the ends is kept.
-    """
-    starts = [p[0] for p in others]
-    latest = np.maximum.accumulate([p[2] for p in others]).tolist() if others else []
-    joined = []
-    for start, _, end in parts:
-        scope = bisect_right(scopes, start)
-        low = scopes[scope - 1] if scope else 0
-        high = scopes[scope] if scope < len(scopes) else end + reach
-        i = bisect_right(starts, min(end + reach, high - 1))
-        joined.append(i > 0 and latest[i - 1] > max(start - reach, low))
-    return joined
+    def __init__(self, spans: list[Span], scopes: list[int], reach: int):
+        self.scopes, self.reach = scopes, reach
+        self.by_start = sorted(spans)
+        self.by_end = sorted(spans, key=lambda s: s[2])
+        self.starts = [s[0] for s in self.by_start]
+        self.ends = [s[2] for s in self.by_end]
+
+    def of(self, part: Span) -> list[Span]:
+        start, _, end = part
+        scope = bisect_right(self.scopes, start)
+        low = max(start - self.reach, self.scopes[scope - 1] if scope else 0)
+        high = min(end + self.reach, self.scopes[scope] - 1 if scope < len(self.scopes) else end + self.reach)
+        before = self.by_end[bisect_right(self.ends, low) : bisect_right(self.ends, start)]
+        return before + self.by_start[bisect_left(self.starts, end) : bisect_right(self.starts, high)]
 
 
 def linked_spans(text: str, base: list[Span], reach: int) -> list[Span]:
-    """The weak candidates of a text whose complementary parts co-occur."""
-    strong = [s for s in base if s[1] != 1]
-    keys = [s for s in base if s[1] == 1]
+    """The weak candidates of a text whose complementary parts co-occur; one string never serves as two parts."""
     names = [(m.start(), 3, m.end()) for m in WEAK_IDENTIFIER.finditer(text)]
-    identifiers = sorted(keys + names)
+    identifiers = [s for s in base if s[1] == 1] + names
     if not identifiers:
         return []
-    taken = [(s[0], s[2]) for s in base]
-    begins = [t[0] for t in taken]
+    begins = [s[0] for s in base]
+    reached = list(accumulate((s[2] for s in base), max))
 
     def free(start: int, end: int) -> bool:
         i = bisect_right(begins, end - 1)
-        return not any(stop > start for _, stop in taken[max(0, i - 3) : i])
+        return not i or reached[i - 1] <= start
 
     random = [(m.start(), 4, m.end()) for m in WEAK_SECRET.finditer(text) if free(m.start(), m.end())]
-    secrets = sorted(strong + random)
+    secrets = [s for s in base if s[1] != 1] + random
+    if not secrets:
+        return []
     scopes = [m.end() for m in BLANK_LINE.finditer(text)]
-    found = [p for p, joins in zip(names, near(names, secrets, scopes, reach)) if joins]
-    found += [p for p, joins in zip(random, near(random, identifiers, scopes, reach)) if joins]
-    if secrets:
-        ends = [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)]
-        both = zip(ends, near(ends, identifiers, scopes, reach), near(ends, secrets, scopes, reach))
-        found += [p for p, named, secret in both if named and secret]
+    named, secret = Neighbours(identifiers, scopes, reach), Neighbours(secrets, scopes, reach)
+    found = [p for p in names if secret.of(p)] + [p for p in random if named.of(p)]
+    for part in ((m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)):
+        near = secret.of(part)
+        if near and any(i[2] <= s[0] or s[2] <= i[0] for i in named.of(part) for s in near):
+            found.append(part)
     return found
 
 

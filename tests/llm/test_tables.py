@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 from helpers import assert_same_rows
+from pyspark.sql import functions as F
 
 from feedflow.llm import jobs, mixing, url_rules, vector_search, warc
 from feedflow.llm.url_sql import URL_VERDICTS_SQL
@@ -41,6 +42,16 @@ def test_a_shard_of_usual_size_is_cut_into_several_files(spark, tmp_path):
     assert {r.shard for r in manifest} == {0} and len(manifest) > 1 and sum(r.records for r in manifest) == 100
 
 
+def test_archives_are_read_by_several_tasks_and_keep_urls(spark, tmp_path):
+    urls = ["http://a/%20b?x=%C3%A9#ü", "http://b/c d", "http://c/\x01"]
+    pages = spark.createDataFrame([(i, urls[i % 3], f"{i}" * 200) for i in range(60)], "page_id long, url string, html string")
+    assert warc.write_archives(pages, str(tmp_path / "w"), shard_bytes=3000).count() > 3
+    read = warc.read_archives(spark, str(tmp_path / "w"))
+    tasks = read.select(F.spark_partition_id().alias("task"), "page_id", "url").collect()
+    assert len({r.task for r in tasks}) > 3
+    assert {r.page_id: r.url for r in tasks} == {i: urls[i % 3].replace("\x01", "%01") for i in range(60)}
+
+
 def test_url_verdicts_match_sql(spark, tables):
     assert assert_same_rows(jobs.url_verdicts(spark, tables), URL_VERDICTS_SQL, tables) > 0
 
