@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.llm import bpe, exact_dedup, mixing, near_dedup, quality, secrets, toxicity, url_rules, vector_search, warc
+from feedflow.llm import bpe, exact_dedup, mixing, near_dedup, quality, secrets, top_k, toxicity, url_rules, vector_search, warc, word_runs
 from feedflow.sources.tables import read_table
 from feedflow.workspace import new_run_dir
 
@@ -112,6 +112,27 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.nearest_vectors(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
+def highest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of one vector in fifty with all others, exactly."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    found = top_k.top_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus with an equal share of text from each source, in random order."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """How often each text repeats with a period: its runs and the text without repeats as digests, and its longest run."""
+    found = word_runs.fold_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    by_length = F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shortness"), r["start"].alias("start"), r["period"].alias("period"))))
+    longest = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.get(by_length, F.lit(0)).alias("run"), lines.alias("lines"), "folded")
+    length = -F.col("run.shortness").cast("long")
+    return longest.select(
+        "doc_id", "n_runs", F.col("run.start").cast("long").alias("start"), length.alias("length"), F.col("run.period").cast("long").alias("period"),
+        F.floor(1000 * length / F.col("run.period")).alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"), F.sha2("folded", 256).alias("collapsed_sha256"),
+    )
