@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from feedflow.llm.integer_vectors import as_long, in_range, search_shards, whole_vectors
 from feedflow.workspace import new_run_dir
 
-#: Codewords for each half of a vector, and the most vectors they are fitted on.
+#: Codewords for each half of a vector, and about how many vectors they are fitted on; twice as many at most.
 CODEWORDS, FITTED_ON = 16, 8_192
 #: Vectors scored before the first test whether a search can stop; each further step takes twice as many.
 FIRST_STEP = 256
@@ -52,8 +52,9 @@ def nearest_word(halves: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def fit_codebooks(rows: DataFrame) -> dict[int, list[np.ndarray]]:
-    """Two codebooks for each length of vectors, fitted on at most FITTED_ON rows that a hash of the id chooses."""
-    chosen = rows.orderBy(F.xxhash64("id"), "id", "vector").limit(FITTED_ON).select("dims", "vector").toPandas()
+    """Two codebooks for each length of vectors, fitted on about FITTED_ON rows that a hash of the id chooses."""
+    every = max(1, rows.count() // FITTED_ON)
+    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).limit(2 * FITTED_ON).select("dims", "vector").toPandas()
     books = {}
     for dims, group in chosen.groupby("dims"):
         books[dims] = [fit_codebook(half) for half in np.split(np.stack(group["vector"]), [dims // 2], axis=1)]
