@@ -99,6 +99,20 @@ def parse_published(text: Column) -> Column:
     return F.when(ok, F.try_to_timestamp(normalized))
 
 
+# The date form of mail headers: day name (not checked), day, month, year, time and zone.
+MAIL_DATE_PATTERN = r"^[A-Za-z]+, (\d{1,2}) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (\d{4}) (\d{2}:\d{2}:\d{2}) (?:GMT|([+-]\d{2})(\d{2}))\z"
+MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+
+
+def parse_mail_date(text: Column) -> Column:
+    """Parse a time such as `Tue, 03 Mar 2026 09:05:00 GMT`, with GMT or a zone +HHMM; anything else gives null."""
+    day, month, year, clock, hours, minutes = (F.regexp_extract(text, MAIL_DATE_PATTERN, n) for n in range(1, 7))
+    number = ((F.instr(F.lit(MONTHS), month) + 2) / 3).cast("int")
+    date = F.concat_ws("-", year, F.lpad(number.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
+    zone = F.when(hours == "", F.lit("Z")).otherwise(F.concat(hours, F.lit(":"), minutes))
+    return F.when(text.rlike(MAIL_DATE_PATTERN), parse_published(F.concat(date, F.lit("T"), clock, zone)))
+
+
 def encode_message(*fields: Column) -> Column:
     """Serialize message fields to UTF-8 JSON bytes, writing nulls as null."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
