@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedflow.functions.decode import parse_published
 from feedflow.functions.ids import url_hash_id
 from feedflow.operators import ingest as ing
 from feedflow.operators import store_table
@@ -83,3 +84,21 @@ def delivery_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every story got lost on its way from the API responses over the topic to the store."""
     answered = answered_requests(read_table(spark, tables_dir, "headline_requests"), read_table(spark, tables_dir, "api_responses"))
     return trace_urls(unnest_messages(answered), staged_topic(spark, tables_dir, "delivery_trace"), read_store(spark, tables_dir))
+
+
+def refill_from_responses(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Put the articles of all saved API responses into a store table; returns the rows that it did not have.
+
+    Stored rows stay, so the refill may run before, during or after an ingest
+    of the topic. Messages that the ingest would reject go to a rejects table.
+    Of messages with one key the last one fetched counts.
+    """
+    work = new_run_dir(spark, "refill_from_responses")
+    answered = answered_requests(read_table(spark, tables_dir, "headline_requests"), read_table(spark, tables_dir, "api_responses"))
+    messages = unnest_messages(answered).withColumns({"parsed": F.lit(True), "published_ts": parse_published(F.col("publishedAt"))})
+    messages.withColumn("reason", ing.reject_reason()).write.parquet(os.path.join(work, "messages"))
+    judged = spark.read.parquet(os.path.join(work, "messages"))
+    judged.where("reason IS NOT NULL").write.mode("append").parquet(rejects_dir(work))
+    last = F.max_by(F.struct(*store_table.TEXTS), F.struct("fetched_at", "request_id", "position"))
+    rows = ing.accepted(judged).groupBy("category", F.col("published_ts").alias("publishedat"), url_hash_id(F.col("url")).alias("new_id")).agg(last.alias("row"))
+    return store_table.merge(spark, table, rows.select("category", "publishedat", "new_id", "row.*"), os.path.join(work, "changed"))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the store jobs, used by the tests."""
 
-from feedflow.plans.ingest_sql import _PUBLISHED, DECODED_TOPIC_SQL
+from feedflow.plans.ingest_sql import _KEPT_ROWS_SQL, _PUBLISHED, DECODED_TOPIC_SQL
 from feedflow.plans.producer_sql import _MESSAGES_SQL
 
 STORE_ID_MIGRATION_SQL = """
@@ -60,3 +60,19 @@ SELECT partition_no, offset_no, CASE WHEN ok THEN 'recovered' ELSE 'dead' END AS
        CASE WHEN ok THEN md5(coalesce(url, '')) END AS new_id, title, description, url, source
 FROM (SELECT *, coalesce(parsed AND category <> '' AND published_ts IS NOT NULL, false) AS ok FROM filled)
 """
+
+# Rows of the topic, and below them those of the saved responses, by key.
+STORE_REBUILD_SQL = f"""
+SELECT category, publishedat, new_id, title, description, url, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY category, publishedat, new_id ORDER BY src DESC, moment DESC, a DESC, b DESC) AS rn
+  FROM (
+    SELECT category, publishedat, new_id, title, description, url, source, 1 AS src, arrived_at AS moment, partition_no AS a, offset_no AS b
+    FROM ({_KEPT_ROWS_SQL})
+    UNION ALL
+    SELECT category, ts, md5(coalesce(url, '')), title, description, url, source, 0, fetched_at, request_id, position
+    FROM (SELECT *, CASE WHEN regexp_full_match(t, '{_PUBLISHED}') THEN {_ISO_TIME} END AS ts
+          FROM (SELECT *, "publishedAt" AS t FROM ({_MESSAGES_SQL})))
+    WHERE category <> '' AND ts IS NOT NULL
+  )
+) WHERE rn = 1
+"""

@@ -1,105 +1,45 @@
-"""A served feed table kept current while the ingest stream runs.
+"""A served feed table kept current while the article store changes.
 
-After each committed ingest micro-batch, the latest feed is recomputed for
-the categories that micro-batch wrote (including categories that lost a
-row because a batch's dedup changed), reading only those categories'
-partitions of the store; other categories keep their rows. The feed table
-stores ranks and article columns; the age text depends on the clock, so it
-is computed when the table is read.
+The feed table is partitioned by category. After each merge into the store the
+latest feed is computed anew for the categories of the changed rows, from their
+partitions of the store, and overwrites these categories only. The age text
+depends on the clock, so it is computed when the table is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedflow.functions.display import time_ago
 from feedflow.operators import feed as fd
-from feedflow.streaming import epochs
-from feedflow.streaming.ingest import IngestStream
+from feedflow.operators import store_table
+from feedflow.schemas import FEED_COLUMNS
 
-FEED_ROW = T.StructType(
-    [
-        T.StructField("category", T.StringType()),
-        T.StructField("rank", T.LongType()),
-        T.StructField("publishedat", T.TimestampType()),
-        T.StructField("new_id", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("url", T.StringType()),
-    ]
-)
-_CATEGORY = T.StructType([T.StructField("category", T.StringType())])
-# The newest stored article of each refreshed category; the feed may hide it as a repeat.
-_TOUCHED = T.StructType([*_CATEGORY.fields, T.StructField("newest", T.TimestampType())])
-# Marker folder of epochs whose refresh rewrote every category.
-_FULL = "_full_refresh"
+STORED = ["rank", "publishedat", "new_id", "title", "description", "source", "url", "category"]
 
 
 class FeedRefresher:
-    """Keeps `<feed_root>` equal to the latest feed of the store in `<store_root>`."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        feed_root: str,
-        store_root: str,
-        base: DataFrame | None,
-        limit: int = 20,
-        full_every: int | None = None,
-    ):
-        """`full_every` refreshes every category every that many epochs, so reads skip older refreshes."""
-        self.spark = spark
-        self.feed_root = feed_root
-        self.store = IngestStream(spark, store_root)
-        self.base = base
-        self.limit = limit
-        self.full_every = full_every
-
-    def _write(self, categories: DataFrame | None, epoch: int) -> None:
-        store = self.store.store(self.base)
-        if categories is not None:
-            store = store.join(categories, "category", "left_semi")
-        feed = fd.latest_feed(store, as_of=F.lit(None).cast("timestamp"), limit=self.limit).drop("time_ago")
-        attempt = epochs.new_attempt()
-        feed.select(*FEED_ROW.fieldNames()).write.parquet(epochs.output_path(self.feed_root, "feed", epoch, attempt))
-        touched = store.groupBy("category").agg(F.max("publishedat").alias("newest"))
-        if categories is not None:  # a category may have lost its last article
-            touched = categories.join(touched, "category", "left")
-        touched.write.parquet(epochs.output_path(self.feed_root, "touched", epoch, attempt))
-        epochs.commit(self.spark, self.feed_root, epoch, attempt)
-        if categories is None:
-            epochs.touch_marker(self.spark, self.feed_root, _FULL, str(epoch))
-
-    def initialize(self) -> None:
-        """Feed of every category of the current store, as epoch -1."""
-        self._write(None, -1)
+    """Keeps the table `feed_table` equal to the latest feed of a store table."""
+
+    def __init__(self, spark: SparkSession, feed_table: str, path: str, store: str, limit: int = fd.FEED_LIMIT):
+        self.spark, self.store, self.limit = spark, store, limit
+        self.table = f"{store_table.DATABASE}.{feed_table}"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.table} (rank BIGINT, publishedat TIMESTAMP, new_id STRING, title STRING, "
+            f"description STRING, source STRING, url STRING, category STRING) USING parquet PARTITIONED BY (category) LOCATION '{path}'"
+        )
 
-    def refresh(self, epoch: int, categories: list[str]) -> None:
-        """Recompute the feed of the given categories after ingest epoch `epoch`."""
-        if self.full_every and epoch % self.full_every == self.full_every - 1:
-            self._write(None, epoch)
-            return
-        if not categories:
-            return
-        touched = self.spark.createDataFrame([(c,) for c in categories], _CATEGORY)
-        self._write(touched, epoch)
+    def refresh(self, changed: DataFrame | None = None) -> None:
+        """Compute the feed of the categories of `changed`, by default of all."""
+        rows = store_table.read(self.spark, self.store)
+        if changed is not None:
+            rows = rows.join(changed.select("category").distinct(), "category", "left_semi")
+        feed = fd.latest_feed(rows, F.lit(None).cast("timestamp"), self.limit).select(*STORED)
+        with store_table.only_partitions_written(self.spark):
+            feed.repartition("category").write.insertInto(self.table, overwrite=True)
 
     def feed(self, as_of=None) -> DataFrame:
-        """The served feed: each category's rows from its newest refresh, with ages at `as_of`.
-
-        By default `as_of` is the newest publication time in the store.
-        """
-        full = [int(name) for name in epochs.marker_names(self.spark, self.feed_root, _FULL)]
-        since = max(full) if full else None
-        rows = epochs.read_committed(self.spark, self.feed_root, "feed", FEED_ROW, min_epoch=since)
-        versions = (
-            epochs.read_committed(self.spark, self.feed_root, "touched", _TOUCHED, min_epoch=since)
-            .groupBy("category")
-            .agg(F.max("epoch").alias("epoch"), F.max_by("newest", "epoch").alias("newest"))
-        )
-        current = rows.join(versions.drop("newest"), ["category", "epoch"]).drop("epoch")
-        clock = fd.resolve_as_of(versions.select(F.col("newest").alias("publishedat")), as_of)
-        return current.withColumn("time_ago", time_ago(F.col("publishedat"), clock))
+        """The served feed with ages at `as_of`, by default the newest publication time in the store."""
+        clock = fd.resolve_as_of(store_table.read(self.spark, self.store), as_of)
+        return self.spark.table(self.table).withColumn("time_ago", time_ago(F.col("publishedat"), clock)).select(*FEED_COLUMNS)

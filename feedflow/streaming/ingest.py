@@ -1,41 +1,32 @@
-"""The consumer as a long-running stream: topic records to the keyed article store.
-
-Each micro-batch (epoch) is handled by `IngestStream.process`:
-
-1. an empty micro-batch writes and commits nothing;
-2. records are decoded once and cached for the epoch;
-3. every record goes to the `records` log with its reject reason; the
-   rejects table is the part of that log with a reason;
-4. for every 600-second arrival batch the epoch touched, the per-batch url
-   dedup is brought up to date: the batch's previous kept rows (the earliest
-   record per url so far) plus this epoch's accepted records, earliest per
-   url again, become the batch's newest version in `kept`;
-5. the epoch is committed and its counts, observed while its records were
-   written, are logged.
-
-Outputs are laid out as `<name>/day=<arrival day>/epoch=<E>/attempt=<A>`,
-so step 4 lists and reads only the days the epoch touched, however long the
-stream has run. The store is the base store with the newest version of
-every batch upserted on top, the later arrival winning per key. Because the
-earliest-per-url choice is associative, the final store does not depend on
-how records were split into micro-batches or in which order files arrived;
-and because outputs are committed per attempt (see `epochs`), a replayed
-epoch rewrites the same rows and rejects are counted once.
+"""The consumer as a long-running stream: topic records to the article store.
+
+Each micro-batch decodes its records once and writes them, with the reason of
+those it rejects, to a log. The log alone decides what is stored: per arrival
+batch of 600 seconds the first record of each url, and per key the latest of
+those. The result does not depend on how records were split into micro-batches
+or in which order they came.
+
+Given a store table, the stream also keeps it up to date in place. An arrival
+batch is merged once it is closed, that is once a record has been read that
+arrived `settle_seconds` after its end. Records that come later than that are
+still merged, but no longer take back what their batch has stored.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedflow.operators import ingest as ing
-from feedflow.streaming import epochs
+from feedflow.operators import store_table
+from feedflow.streaming.epoch_tables import read_epochs, write_epoch
+from feedflow.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -56,197 +47,124 @@ RECORD_SCHEMA = T.StructType(
         T.StructField("published_ts", T.TimestampType()),
     ]
 )
-KEPT_SCHEMA = T.StructType(
-    [
-        T.StructField("publishedat", T.TimestampType()),
-        T.StructField("new_id", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("partition_no", T.IntegerType()),
-        T.StructField("offset_no", T.LongType()),
-        T.StructField("category", T.StringType()),
-    ]
-)
 REJECT_COLUMNS = [
     "partition_no", "offset_no", "arrived_at", "batch_id", "reason", "raw_value", "category", "publishedAt",
 ]
-_DAY_SECONDS = 86_400
 
 
 class IngestStream:
-    """Micro-batch handler and readers for one streaming store folder."""
+    """Micro-batch handler of one log folder, and readers of what it has ingested."""
 
-    def __init__(self, spark: SparkSession, root: str, batch_seconds: int = ing.BATCH_SECONDS):
-        self.spark = spark
-        self.root = root
-        self.batch_seconds = batch_seconds
-
-    def _day(self, batch_id: Column) -> Column:
-        return ing.floor_div(batch_id * F.lit(self.batch_seconds), _DAY_SECONDS).cast("int")
+    def __init__(self, spark: SparkSession, root: str, table: str | None = None, settle_seconds: int = 3600):
+        self.spark, self.root, self.table = spark, root, table
+        self.settle_batches = -(-settle_seconds // ing.BATCH_SECONDS)
+        #: Newest arrival batch read, and newest one merged into the table.
+        self.newest = self.merged = None
 
     # -- readers ---------------------------------------------------------
 
     def records(self) -> DataFrame:
-        return epochs.read_committed(self.spark, self.root, "records", RECORD_SCHEMA, by_day=True).drop("day")
-
-    def kept_versions(self, days: list[int] | None = None) -> DataFrame:
-        """Store rows of the newest version of every arrival batch (of the given days)."""
-        kept = epochs.read_committed(self.spark, self.root, "kept", KEPT_SCHEMA, by_day=True, days=days)
-        versions = kept.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
-        return kept.join(versions, ["batch_id", "epoch"]).drop("epoch", "day")
+        """Every record read so far, with the reason of those rejected."""
+        return read_epochs(self.spark, self.root, "records", RECORD_SCHEMA).drop("epoch")
 
-    def current_kept(self) -> DataFrame:
-        return self.kept_versions()
+    def kept_rows(self, records: DataFrame) -> DataFrame:
+        """Store rows of the accepted records that their arrival batches keep."""
+        return ing.to_store_rows(ing.dedup_per_batch(ing.accepted(records).drop("reason", "raw_value")))
 
     def store(self, base: DataFrame | None) -> DataFrame:
-        """The store: `base` with every batch's newest rows upserted on top."""
-        return ing.upsert(base, self.current_kept())
+        """`base` with everything ingested so far on top, computed from the log."""
+        return ing.upsert(base, self.kept_rows(self.records()))
 
     def rejects(self) -> DataFrame:
         return self.records().where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
     def counts(self) -> DataFrame:
-        """Per arrival batch: records, rejected and accepted, from the committed log."""
+        """Per arrival batch: records, rejected and accepted."""
         return self.records().groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("records"),
             F.count(F.col("reason")).alias("rejected"),
             F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
         )
 
-    # -- maintenance -----------------------------------------------------
-
-    def compact(self, days: list[int] | None = None) -> None:
-        """Write each day's current kept versions as one snapshot that readers start from.
-
-        A snapshot is a version checkpoint, correct at any time: later epochs
-        that touch the same day are read on top of it. Nothing is deleted;
-        older epochs of a snapshotted day are simply no longer opened.
-        """
-        chosen = epochs.committed_attempts(self.spark, self.root)
-        if not chosen:
-            return
-        as_of = max(chosen)
-        current = self.kept_versions(days).withColumn("day", self._day(F.col("batch_id")))
-        attempt = epochs.snapshot_attempt()
-        snapshot = current.select(
-            *KEPT_SCHEMA.fieldNames(), "day", F.lit(as_of).cast("long").alias("epoch"), F.lit(attempt).alias("attempt")
-        )
-        snapshot.write.mode("append").partitionBy("day", "epoch", "attempt", "category").parquet(
-            os.path.join(self.root, "kept")
-        )
-        for day in epochs.written_days(self.spark, self.root, "kept", as_of, attempt):
-            epochs.mark_snapshot(self.spark, self.root, "kept", day, as_of, attempt)
-
     # -- writer ----------------------------------------------------------
 
-    def process(self, records: DataFrame, epoch: int, report_categories: bool = False) -> list[str] | None:
-        """Handle one micro-batch of topic records; an empty one writes nothing.
+    def process(self, records: DataFrame, epoch: int) -> DataFrame | None:
+        """Handle one micro-batch; returns the rows that it changed in the store table, if there is one.
 
-        Returns the categories it wrote when `report_categories`, else None.
+        An empty micro-batch writes nothing.
         """
         if records.isEmpty():
             log.info("epoch %d: empty, nothing written", epoch)
             return None
-        attempt = epochs.new_attempt()
-        decoded = ing.with_batch_and_reason(ing.decode_topic(records, keep_value=True), self.batch_seconds)
-        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return self._write_epoch(decoded, epoch, attempt, report_categories)
-        finally:
-            decoded.unpersist()
-
-    def _write_epoch(self, decoded: DataFrame, epoch: int, attempt: str, report_categories: bool) -> list[str] | None:
-        spark, root = self.spark, self.root
-        acc = F.col("reason").isNull()
-        stamp = [F.lit(epoch).cast("long").alias("epoch"), F.lit(attempt).alias("attempt")]
-        # The epoch's totals are observed while its records are written: no separate job.
-        observed = Observation(f"ingest-{epoch}-{attempt}")
-        records = decoded.select(
-            *[
-                F.when(~acc, F.make_valid_utf8(F.col("msg_value").cast("string"))).alias(f.name)
-                if f.name == "raw_value" else F.col(f.name)
-                for f in RECORD_SCHEMA.fields
-            ],
-            self._day(F.col("batch_id")).alias("day"), *stamp,
-        ).observe(
-            observed,
-            F.count(F.lit(1)).alias("records"),
-            F.count(F.col("reason")).alias("rejected"),
-            F.min(F.when(F.col("reason").isNull(), F.col("batch_id"))).alias("lo"),
-            F.max(F.when(F.col("reason").isNull(), F.col("batch_id"))).alias("hi"),
+        decoded = ing.with_batch_and_reason(ing.decode_topic(records, keep_value=True))
+        rejected = F.col("reason").isNotNull()
+        raw_value = F.when(rejected, F.make_valid_utf8(F.col("msg_value").cast("string")))
+        # The totals are observed while the records are written: no separate job.
+        totals = Observation()
+        logged = decoded.withColumn("raw_value", raw_value).select(*RECORD_SCHEMA.fieldNames()).observe(
+            totals, F.count(F.lit(1)).alias("records"), F.count("reason").alias("rejected"),
+            F.min("batch_id").alias("oldest"), F.max("batch_id").alias("newest"),
         )
-        records.write.mode("append").partitionBy("day", "epoch", "attempt").parquet(os.path.join(root, "records"))
-        totals = Row(**observed.get)
-        categories = None
-        if totals.lo is not None:
-            days = list(range(_day_of(totals.lo, self.batch_seconds), _day_of(totals.hi, self.batch_seconds) + 1))
-            fresh = ing.accepted(decoded).select(*_DEDUP_COLUMNS)
-            touched = fresh.select("batch_id").distinct()
-            previous = (
-                self.kept_versions(days).join(touched, "batch_id", "left_semi")
-                .withColumnRenamed("publishedat", "published_ts")
-                .select(*_DEDUP_COLUMNS)
-            )
-            kept = ing.to_store_rows(ing.dedup_per_batch(fresh.unionByName(previous)))
-            kept.select(*KEPT_SCHEMA.fieldNames(), self._day(F.col("batch_id")).alias("day"), *stamp).write.mode(
-                "append"
-            ).partitionBy("day", "epoch", "attempt", "category").parquet(os.path.join(root, "kept"))
-            if report_categories:
-                # Still uncommitted, this epoch's rows are not among the previous versions.
-                touched_categories = previous.select("category").unionByName(fresh.select("category")).distinct()
-                # One row per category, a table bounded by the number of categories.
-                categories = sorted(r.category for r in touched_categories.collect())
-
-        epochs.commit(spark, root, epoch, attempt)
-        log.info(
-            "epoch %d: %d records, %d rejected, %d accepted",
-            epoch, totals.records, totals.rejected, totals.records - totals.rejected,
-        )
-        return categories if report_categories else None
-
-
-_DEDUP_COLUMNS = [
-    "partition_no", "offset_no", "arrived_at", "title", "description", "url", "source", "category",
-    "published_ts", "batch_id",
-]
-
-
-def _day_of(batch_id: int, batch_seconds: int) -> int:
-    return (batch_id * batch_seconds) // _DAY_SECONDS
+        write_epoch(logged, self.root, "records", epoch)
+        seen = totals.get
+        log.info("epoch %d: %d records, %d rejected", epoch, seen["records"], seen["rejected"])
+        if self.table is None:
+            return None
+        return self._merge_closed(seen["oldest"], seen["newest"])
+
+    def _take_up(self) -> bool:
+        """Find out, once in a run, what the log holds and how far it was merged; false for an empty log."""
+        if self.newest is None:
+            logged = self.records().agg(F.min("batch_id"), F.max("batch_id")).first()
+            if logged[0] is None:
+                return False
+            stored = self.spark.table(self.table).select(ing.arrival_batch(F.max("arrived_at"))).first()[0]
+            self.merged = logged[0] - 1 if stored is None else stored - 1
+            self.newest = logged[1]
+        return True
+
+    def _merge_closed(self, oldest: int, newest: int) -> DataFrame | None:
+        """Merge the batches that this micro-batch has closed, and closed ones that it has added records to."""
+        self._take_up()
+        self.newest = max(self.newest, newest)
+        return self._merge_batches(min(oldest, self.merged + 1), self.newest - self.settle_batches)
+
+    def _merge_batches(self, first: int, last: int) -> DataFrame | None:
+        if last < first:
+            return None
+        rows = self.kept_rows(self.records().where(F.col("batch_id").between(first, last)))
+        changed = store_table.merge(self.spark, self.table, rows, os.path.join(new_run_dir(self.spark, "ingest_merge"), "changed"))
+        self.merged = max(self.merged, last)
+        return changed
+
+    def finish(self) -> DataFrame | None:
+        """Merge every batch that is still open, at the end of a bounded run; returns the rows changed."""
+        if self.table is None or not self._take_up():
+            return None
+        return self._merge_batches(self.merged + 1, self.newest)
 
 
 def start_ingest(
     records: DataFrame,
-    root: str,
+    handler: IngestStream,
     checkpoint: str,
     trigger: dict | None = None,
-    on_batch=None,
-    compact_every: int | None = None,
+    on_change: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Start the streaming ingest of a stream of topic records into the store folder `root`.
+    """Start the streaming ingest of a stream of topic records.
 
     `checkpoint` is required: a missing one would silently restart from the
     earliest offset. `trigger` defaults to a 10-second processing-time
-    trigger; pass {"availableNow": True} for a bounded run. `on_batch`, if
-    given, is called with (epoch, categories written) after each commit.
-    `compact_every` snapshots the store's days every that many epochs, so
-    reads stop opening the files of older epochs.
+    trigger; pass {"availableNow": True} for a bounded run. `on_change` is
+    called with the rows that each merge has changed in the store table.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required to resume the ingest")
-    handler = IngestStream(records.sparkSession, root)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        categories = handler.process(batch, epoch, report_categories=on_batch is not None)
-        if on_batch is not None and categories:
-            on_batch(epoch, categories)
-        if compact_every and epoch % compact_every == compact_every - 1:
-            handler.compact()
+        changed = handler.process(batch, epoch)
+        if changed is not None and on_change is not None:
+            on_change(changed)
 
     writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
-    return writer.start()
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

@@ -3,9 +3,9 @@
 Both are windowed aggregations over arrival time with tumbling windows
 aligned to the Unix epoch. No watermark is set, so no record is ever
 dropped as late; the state holds one row per (window, key), bounded by the
-topic's time span, not by its volume. Results are emitted in update mode
-into committed epoch outputs; the current value of a window is its row
-from the newest epoch that updated it.
+topic's time span, not by its volume. Results are emitted in update mode into a
+table of epochs; the current value of a window is its row from the newest
+epoch that updated it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedflow.operators import ingest as ing
-from feedflow.streaming import epochs
+from feedflow.streaming.epoch_tables import read_epochs, write_epoch
 
 
 def _decoded(records: DataFrame) -> DataFrame:
@@ -54,21 +54,12 @@ def reject_rates(records: DataFrame, window_seconds: int = 3600) -> DataFrame:
 def start_monitor(
     aggregated: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, committing each epoch's updated rows."""
+    """Run a streaming aggregation in update mode, keeping each epoch's updated rows."""
     if not checkpoint:
         raise ValueError("a checkpoint location is required so a restart does not double-count")
-    spark = aggregated.sparkSession
-
-    def each_batch(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return
-        attempt = epochs.new_attempt()
-        batch.write.parquet(epochs.output_path(root, "updates", epoch, attempt))
-        epochs.commit(spark, root, epoch, attempt)
-
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(each_batch)
+        .foreachBatch(lambda batch, epoch: write_epoch(batch, root, "updates", epoch))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
     )
@@ -77,7 +68,7 @@ def start_monitor(
 
 def current_values(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """Each key's row from the newest epoch that updated it."""
-    rows = epochs.read_committed(spark, root, "updates", schema)
+    rows = read_epochs(spark, root, "updates", schema)
     newest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
     return rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n", "epoch")
 

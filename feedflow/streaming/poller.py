@@ -2,9 +2,8 @@
 
 Each micro-batch answers the requests of its poll rounds (see
 `sources.headlines`), unnests the articles of ok answers and appends them
-to the topic folder as keyless records. Outputs are committed per attempt,
-so a replayed round publishes its messages once; offsets continue from the
-last committed record of the partition.
+to the topic folder as keyless records. A repeated micro-batch overwrites what
+it had published; offsets continue from the last record of earlier ones.
 """
 
 from __future__ import annotations
@@ -20,13 +19,14 @@ from feedflow.operators import responses as rs
 from feedflow.operators.ranking import with_rank
 from feedflow.sources import headlines
 from feedflow.sources.topic import TOPIC_FOLDER_RECORD, TOPIC_NAME
-from feedflow.streaming import epochs
+from feedflow.streaming.epoch_tables import read_epochs, write_epoch
 
 log = logging.getLogger(__name__)
 
+
 def topic_records(root: str, spark: SparkSession) -> DataFrame:
-    """Committed records of the topic folder the poller writes."""
-    return epochs.read_committed(spark, root, "topic", TOPIC_FOLDER_RECORD).drop("epoch")
+    """Records of the topic folder the poller writes, with their epoch."""
+    return read_epochs(spark, root, "topic", TOPIC_FOLDER_RECORD)
 
 
 def start_poller(
@@ -47,10 +47,9 @@ def start_poller(
         try:
             messages = rs.with_value(rs.unnest_messages(status))
             ranked = with_rank(messages, ["fetched_at", "request_id", "position"], name="_rank")
-            start = topic_records(root, spark).agg(F.max("offset_no")).first()[0]
-            first = 0 if start is None else start + 1
-            attempt = epochs.new_attempt()
-            ranked.select(
+            last = topic_records(root, spark).where(F.col("epoch") < epoch).agg(F.max("offset_no")).first()[0]
+            first = 0 if last is None else last + 1
+            published = ranked.select(
                 F.lit(0).alias("partition_no"),
                 (F.col("_rank") - 1 + F.lit(first)).alias("offset_no"),
                 F.col("fetched_at").alias("arrived_at"),
@@ -60,12 +59,12 @@ def start_poller(
                 F.col("value").alias("msg_value"),
                 F.col("request_id").cast("long").alias("request_id"),
                 F.col("position").cast("int").alias("position"),
-            ).write.parquet(epochs.output_path(root, "topic", epoch, attempt))
+            )
+            write_epoch(published, root, "topic", epoch)
             unhealthy = status.where(F.col("status") != rs.STATUS_OK).groupBy("category", "status").count()
             # One row per (category, status): bounded by the request configuration.
             for row in unhealthy.collect():
                 log.warning("epoch %d: %d %s requests for %s", epoch, row["count"], row.status, row.category)
-            epochs.commit(spark, root, epoch, attempt)
         finally:
             status.unpersist()
 

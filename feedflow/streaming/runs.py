@@ -1,7 +1,9 @@
-"""Bounded runs of the streaming jobs, for backfills and for checking them against batch jobs."""
+"""Bounded runs of the streaming ingest, for backfills and for checking it against the batch job."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedflow.sources.topic import read_topic_folder_stream
@@ -9,25 +11,14 @@ from feedflow.streaming.ingest import IngestStream, start_ingest
 
 
 def ingest_available(
-    spark: SparkSession,
-    topic_folder: str,
-    root: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    on_batch=None,
-    compact_every: int | None = None,
+    spark: SparkSession, topic_folder: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    table: str | None = None, on_change: Callable[[DataFrame], None] | None = None,
 ) -> IngestStream:
     """Ingest every record currently in a topic folder, resuming from `checkpoint`, then stop."""
+    handler = IngestStream(spark, root, table)
     records = read_topic_folder_stream(spark, topic_folder, max_files_per_trigger)
-    query = start_ingest(
-        records, root, checkpoint, trigger={"availableNow": True}, on_batch=on_batch, compact_every=compact_every
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return IngestStream(spark, root)
-
-
-def ingested_store(spark: SparkSession, root: str, base: DataFrame | None) -> DataFrame:
-    """The store a streaming ingest folder holds, over `base`."""
-    return IngestStream(spark, root).store(base)
+    start_ingest(records, handler, checkpoint, {"availableNow": True}, on_change).awaitTermination()
+    changed = handler.finish()
+    if changed is not None and on_change is not None:
+        on_change(changed)
+    return handler
