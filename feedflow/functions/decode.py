@@ -53,6 +53,17 @@ def is_json_object(text: Column, objects: Column) -> Column:
     )
 
 
+def as_written(field: Column, name: str, text: Column) -> Column:
+    """A field's value with the digits it was written with.
+
+    The JSON reader gives a decimal number as a double prints (1.10 as 1.1).
+    Numbers within an object or array are left as it gives them.
+    """
+    numbers = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][-+0-9.eE]*)'), F.lit(1))
+    equal = F.filter(numbers, lambda n: n.try_cast("double") == field.try_cast("double"))
+    return F.when(field.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"), F.coalesce(F.get(equal, F.size(equal) - 1), field)).otherwise(field)
+
+
 def json_document(value: Column) -> Column:
     """Topic bytes parsed once against the message schema, for `message_from_document`."""
     return json_objects(value.cast("string"), MESSAGE)
@@ -69,7 +80,8 @@ def message_from_document(value: Column, document: Column) -> Column:
     text = value.cast("string")
     parsed = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & is_json_object(text, document)
     message = F.get(document, F.lit(0))
-    return F.struct(parsed.alias("parsed"), *[F.when(parsed, message.getField(name)).alias(name) for name in MESSAGE_FIELDS])
+    fields = [F.when(parsed, as_written(message.getField(name), name, text)).alias(name) for name in MESSAGE_FIELDS]
+    return F.struct(parsed.alias("parsed"), *fields)
 
 
 def decode_message(value: Column) -> Column:

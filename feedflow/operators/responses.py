@@ -2,7 +2,8 @@
 
 A request is answered by its last logged attempt. Its status is `failed`
 when there is no answer, the HTTP status is missing or not 2xx, or the body
-is not a JSON object; `empty` when the body has no articles; else `ok`.
+is not a JSON object; `empty` when `articles` is missing, null or an empty
+array; else `ok`, also if `articles` is no array and so gives no messages.
 Only `ok` requests give messages, at most `page_size` of them, in array
 order, tagged with the category that was requested (never one from the body).
 A failed or empty request never stops the others: it is a row, not an error.
@@ -10,7 +11,7 @@ A failed or empty request never stops the others: it is a row, not an error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,13 +37,26 @@ def last_attempts(responses: DataFrame) -> DataFrame:
     ).select("request_id", "attempts", "_used.*")
 
 
-def parse_body(body):
-    """(is a JSON object, articles array or null) for a response body column."""
+def parse_body(body: Column) -> tuple[Column, Column, Column]:
+    """Whether a response body is a JSON object, whether it has `articles`, and the articles if these are an array.
+
+    An element that is not an object gives an article without values. As raw
+    text, a string that holds JSON looks like the JSON itself; the types in the
+    body's variant tell them apart. (A body with repeated keys has no variant.)
+    """
     objects = json_objects(body, _BODY_SHAPE)
     is_object = is_json_object(body, objects)
-    elements = F.from_json(F.get(objects, F.lit(0)).getField("articles"), "array<string>", STRICT_JSON)
-    articles = F.when(is_object, F.transform(elements, lambda e: F.from_json(e, API_ARTICLE, STRICT_JSON)))
-    return is_object, articles
+    raw = F.get(objects, F.lit(0)).getField("articles")
+    elements = F.from_json(raw, "array<string>", STRICT_JSON)
+    variant = F.try_parse_json(body)
+    typed = F.try_variant_get(variant, "$.articles", "array<variant>")
+
+    def article(element: Column, place: Column) -> Column:
+        is_text = F.schema_of_variant(F.get(typed, place)) == "STRING"
+        return F.when(~F.coalesce(is_text, F.lit(False)), F.from_json(element, API_ARTICLE, STRICT_JSON))
+
+    articles = F.when(is_object & (variant.isNull() | typed.isNotNull()), F.transform(elements, article))
+    return is_object, is_object & raw.isNotNull(), articles
 
 
 def answered_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -53,16 +67,16 @@ def answered_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """
     used = last_attempts(responses)
     joined = requests.join(used, "request_id", "left")
-    is_object, articles = parse_body(F.col("body"))
+    is_object, has_articles, articles = parse_body(F.col("body"))
     good_http = F.col("http_status").between(200, 299)
     status = (
         F.when(F.col("response_id").isNull() | ~F.coalesce(good_http, F.lit(False)) | ~is_object, F.lit(STATUS_FAILED))
-        .when(F.coalesce(F.size(articles), F.lit(0)) <= 0, F.lit(STATUS_EMPTY))
+        .when(~has_articles | (F.size(articles) == 0), F.lit(STATUS_EMPTY))
         .otherwise(F.lit(STATUS_OK))
     )
     shaped = joined.withColumn("articles", articles).withColumn("status", status)
     n = F.when(
-        F.col("status") == STATUS_OK, F.least(F.col("page_size"), F.size("articles"))
+        (F.col("status") == STATUS_OK) & F.col("articles").isNotNull(), F.least(F.col("page_size"), F.size("articles"))
     ).otherwise(F.lit(0))
     return shaped.withColumn("n_articles", n.cast("int")).withColumn(
         "attempts", F.coalesce(F.col("attempts"), F.lit(0)).cast("int")

@@ -8,8 +8,8 @@ SELECT r.request_id, r.category, r.country, r.page_size, u.fetched_at,
        coalesce(u.attempts, 0) AS attempts, u.http_status, u.j,
        CASE WHEN u.request_id IS NULL OR u.http_status IS NULL OR u.http_status NOT BETWEEN 200 AND 299
                  OR coalesce(json_type(u.j) <> 'OBJECT', true) THEN 'failed'
-            WHEN coalesce(json_type(u.j -> '$.articles') <> 'ARRAY', true)
-                 OR json_array_length(u.j -> '$.articles') = 0 THEN 'empty'
+            WHEN coalesce(json_type(u.j -> '$.articles'), 'NULL') = 'NULL'
+                 OR (json_type(u.j -> '$.articles') = 'ARRAY' AND json_array_length(u.j -> '$.articles') = 0) THEN 'empty'
             ELSE 'ok' END AS status
 FROM headline_requests r
 LEFT JOIN (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedflow.functions import decode, display, ids
 from feedflow.operators import responses
 from feedflow.operators.cards import feed_cards, palette_darken
+from feedflow.schemas import API_RESPONSE
 
 
 def _one_column(spark, values, ddl):
@@ -153,11 +154,34 @@ def test_published_time_with_a_final_newline_is_rejected(spark):
     assert sorted(r.t is None for r in rows) == [False, True]
 
 
-def test_odd_array_elements_do_not_lose_the_other_articles(spark):
-    # Made-up response bodies.
-    bodies = ['{"articles":["x",{"title":"a"}]}\n', '{"articles":null}', '{"articles":[]}', "[1]"]
-    df = _one_column(spark, bodies, "string")
-    is_object, articles = responses.parse_body(F.col("v"))
-    rows = {r.v: (r.o, r.a) for r in df.select("v", is_object.alias("o"), articles.alias("a")).collect()}
-    assert rows[bodies[0]][0] and [a and a.title for a in rows[bodies[0]][1]][-1] == "a" and len(rows[bodies[0]][1]) == 2
-    assert rows[bodies[1]] == (True, None) and rows[bodies[2]] == (True, []) and rows[bodies[3]][0] is False
+def test_numbers_keep_their_digits(spark):
+    # Made-up messages.
+    values = {b'{"title":12345678901234567890.5}': "12345678901234567890.5", b'{"url":"x","title": 1.10 }': "1.10", b'{"title":"1.1","zz":1.10}': "1.1",
+              b'{"title":1e5}': "1e5", b'{"title":12345678901234567890123}': "12345678901234567890123", b'{"title":-0.50,"x":{"title":2.50}}': "-0.50"}
+    rows = _one_column(spark, list(values), "binary").select("v", decode.decode_message(F.col("v")).alias("m")).collect()
+    assert {bytes(r.v): r.m.title for r in rows} == values
+
+
+def test_only_objects_in_an_array_are_articles(spark):
+    # Made-up response bodies, with the number of articles, their titles, and whether there is anything to read.
+    cases = {
+        '{"articles":["x",{"title":"a"}]}\n': ([None, "a"], True),
+        '{"articles":["{\\"title\\":\\"b\\"}",{"title":"a"},5,null]}': ([None, "a", None, None], True),
+        '{"articles":"[{\\"title\\":\\"a\\"}]"}': (None, True),
+        '{"articles":{"a":1}}': (None, True),
+        '{"articles":[{"title":"a"}],"x":1,"x":2}': (["a"], True),
+        '{"articles":null}': (None, False), "{}": (None, False), '{"articles":[]}': ([], True), "[1]": (None, False),
+    }
+    is_object, has_articles, articles = responses.parse_body(F.col("v"))
+    rows = _one_column(spark, list(cases), "string").select("v", is_object.alias("o"), has_articles.alias("h"), articles.alias("a")).collect()
+    assert {r.v: (r.a if r.a is None else [a and a.title for a in r.a], r.h) for r in rows} == cases
+    assert [r.v for r in rows if not r.o] == ["[1]"]
+
+
+def test_articles_that_are_no_array_give_an_ok_answer_without_messages(spark):
+    requests = spark.createDataFrame([(i, "c", 5) for i in range(4)], "request_id long, category string, page_size int")
+    bodies = ['{"articles":{"a":1}}', '{"articles":"[]"}', '{"articles":[]}', '{"articles":[{"title":"a"}]}']
+    answers = spark.createDataFrame([(i, i, 1, None, 200, b, None) for i, b in enumerate(bodies)], API_RESPONSE)
+    answered = responses.answered_requests(requests, answers)
+    assert [(r.status, r.n_articles) for r in answered.orderBy("request_id").collect()] == [("ok", 0), ("ok", 0), ("empty", 0), ("ok", 1)]
+    assert responses.unnest_messages(answered).count() == 1
