@@ -5,8 +5,10 @@
 offsets, so a checkpointed query neither skips nor repeats a round after a
 restart.
 
-Requests are split over partitions by request id, so calls run in
-parallel across executors. A transport answers one request:
+Each row group of the requests table is a task of its own, or several where it
+holds more than its share of the `partitions` asked for, so calls run in
+parallel across executors. Filters on the request's columns choose the requests
+before they are sent. A transport answers one request:
 
 - `http` calls the endpoint given by the `url` option with `apiKey`,
   `category`, `country` and `pageSize`, with a timeout. The key is read
@@ -16,9 +18,9 @@ parallel across executors. A transport answers one request:
 - `replay` answers from saved responses (a table shaped like the response
   log), which makes runs repeatable and needs no network.
 
-Each task reads only its slice of the requests table with Arrow, filtered
-on request id, and returns every logged attempt as a row; choosing the
-attempt and parsing the body happen in Spark.
+A task reads its own row group only, and of saved responses those row groups
+that can answer its range of request ids. It returns every logged attempt as a
+row; choosing the attempt and parsing the body happen in Spark.
 """
 
 from __future__ import annotations
@@ -30,7 +32,10 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource, DataSourceReader, DataSourceStreamReader, EqualTo, Filter, GreaterThan, GreaterThanOrEqual, In, InputPartition, LessThan,
+    LessThanOrEqual,
+)
 from pyspark.sql.types import StructType
 
 RESPONSE_ROW = (
@@ -42,26 +47,34 @@ _REQUEST_COLUMNS = ["request_id", "poll_round", "category", "country", "page_siz
 _RESPONSE_COLUMNS = ["response_id", "attempt", "fetched_at", "http_status", "body", "error"]
 
 
-class _Slice(InputPartition):
-    def __init__(self, index: int, count: int, first_round: int | None = None, last_round: int | None = None):
-        self.index = index
-        self.count = count
-        self.first_round = first_round
-        self.last_round = last_round
+#: Filters that are applied to requests before they are sent, as comparisons of Arrow expressions.
+_COMPARISONS = {
+    EqualTo: lambda field, value: field == value, In: lambda field, values: field.isin(list(values)),
+    GreaterThan: lambda field, value: field > value, GreaterThanOrEqual: lambda field, value: field >= value,
+    LessThan: lambda field, value: field < value, LessThanOrEqual: lambda field, value: field <= value,
+}
+_FILTERED = ["request_id", "poll_round", "category", "country", "page_size"]
+
+
+class _Requests(InputPartition):
+    """Rows `start` to `start + count` of one row group, as far as they meet the condition."""
+
+    def __init__(self, group, start: int, count: int, condition):
+        self.group, self.start, self.count, self.condition = group, start, count, condition
+
+    def read(self) -> list[dict]:
+        rows = self.group.to_table(columns=_REQUEST_COLUMNS).slice(self.start, self.count)
+        return (rows if self.condition is None else rows.filter(self.condition)).to_pylist()
 
 
-def _read_requests(path: str, part: _Slice) -> list[dict]:
-    """This partition's requests: request_id mod count == index, within the rounds asked for."""
-    import numpy as np
+def _plan(path: str, tasks: int, condition=None) -> list[_Requests]:
+    """The row groups that can hold matching requests, by their statistics; large ones are cut into about `tasks` parts."""
     import pyarrow.dataset as ds
 
-    dataset = ds.dataset(path, format="parquet")
-    condition = None
-    if part.first_round is not None:
-        condition = (ds.field("poll_round") >= part.first_round) & (ds.field("poll_round") <= part.last_round)
-    table = dataset.to_table(columns=_REQUEST_COLUMNS, filter=condition)
-    ids = table["request_id"].to_numpy(zero_copy_only=False)
-    return table.filter(np.mod(ids, part.count) == part.index).to_pylist()
+    groups = [g for file in ds.dataset(path, format="parquet").get_fragments() for g in file.split_by_row_group(condition)]
+    sizes = [g.row_groups[0].num_rows for g in groups]
+    share = max(1, -(-sum(sizes) // tasks))
+    return [_Requests(g, at, min(share, n - at), condition) for g, n in zip(groups, sizes) for at in range(0, n, share)]
 
 
 def _round_bounds(path: str) -> tuple[int, int]:
@@ -82,17 +95,19 @@ def _round_bounds(path: str) -> tuple[int, int]:
 
 
 def _replay(responses_path: str, requests: list[dict]) -> dict[int, list[dict]]:
-    import pyarrow as pa
-    import pyarrow.compute as pc
+    """Saved responses by request id; statistics rule out row groups beyond the range of ids."""
     import pyarrow.dataset as ds
 
-    ids = pa.array([r["request_id"] for r in requests], type=pa.int64())
-    table = ds.dataset(responses_path, format="parquet").to_table(
-        columns=["request_id", *_RESPONSE_COLUMNS], filter=pc.field("request_id").isin(ids)
-    )
+    wanted = {r["request_id"] for r in requests}
+    if not wanted:
+        return {}
+    number = ds.field("request_id")
+    in_range = (number >= min(wanted)) & (number <= max(wanted))
     answers: dict[int, list[dict]] = {}
-    for row in table.to_pylist():
-        answers.setdefault(row["request_id"], []).append(row)
+    for batch in ds.dataset(responses_path, format="parquet").to_batches(columns=["request_id", *_RESPONSE_COLUMNS], filter=in_range):
+        for row in batch.to_pylist():
+            if row["request_id"] in wanted:
+                answers.setdefault(row["request_id"], []).append(row)
     return answers
 
 
@@ -147,13 +162,25 @@ def _answer(options: dict, requests: list[dict]) -> Iterator[tuple]:
 class HeadlineReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
+        self.condition = None
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        """Keep the filters that choose requests; Spark applies the others to the answers."""
+        import pyarrow.dataset as ds
+
+        for f in filters:
+            compare = _COMPARISONS.get(type(f))
+            if compare is None or f.attribute[0] not in _FILTERED:
+                yield f
+                continue
+            chosen = compare(ds.field(f.attribute[0]), f.value)
+            self.condition = chosen if self.condition is None else self.condition & chosen
 
     def partitions(self):
-        count = int(self.options.get("partitions", "8"))
-        return [_Slice(i, count) for i in range(count)]
+        return _plan(self.options["requests"], int(self.options.get("partitions", "8")), self.condition)
 
-    def read(self, partition: _Slice):
-        yield from _answer(self.options, _read_requests(self.options["requests"], partition))
+    def read(self, partition: _Requests):
+        yield from _answer(self.options, partition.read())
 
 
 class HeadlineRoundReader(DataSourceStreamReader):
@@ -181,11 +208,13 @@ class HeadlineRoundReader(DataSourceStreamReader):
         first, last = int(start["round"]) + 1, int(end["round"])
         if first > last:
             return []
-        count = int(self.options.get("partitions", "4"))
-        return [_Slice(i, count, first, last) for i in range(count)]
+        import pyarrow.dataset as ds
 
-    def read(self, partition: _Slice):
-        yield from _answer(self.options, _read_requests(self.options["requests"], partition))
+        rounds = (ds.field("poll_round") >= first) & (ds.field("poll_round") <= last)
+        return _plan(self.options["requests"], int(self.options.get("partitions", "4")), rounds)
+
+    def read(self, partition: _Requests):
+        yield from _answer(self.options, partition.read())
 
 
 class HeadlineDataSource(DataSource):
@@ -195,7 +224,6 @@ class HeadlineDataSource(DataSource):
     def name(cls) -> str:
         return "headlines"
 
-
     def schema(self) -> str:
         return RESPONSE_ROW
 
@@ -217,4 +245,5 @@ def register(spark) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(HeadlineDataSource)
