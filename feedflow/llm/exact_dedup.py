@@ -24,6 +24,8 @@ from feedflow.workspace import new_run_dir
 
 #: The characters that do not count when texts are compared.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+#: Parts that the copies of one text are dealt to while they are compared.
+SALTS = 32
 
 
 def content(text: Column) -> Column:
@@ -56,8 +58,10 @@ def exact_groups(
     rows = spark.read.parquet(f"{run}/rows")
 
     rows.groupBy("content_hash").count().where("count > 1").select("content_hash").write.parquet(f"{run}/shared")
-    shared = spark.read.parquet(f"{run}/shared")
-    texts = hashed.select("content_hash", "_content").join(shared, "content_hash", "left_semi")
+    # Each scanning task's copies join apart, so that those of a very frequent text do not meet before they are combined.
+    salted = hashed.select("content_hash", "_content", (F.spark_partition_id() % SALTS).alias("salt"))
+    shared = spark.read.parquet(f"{run}/shared").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    texts = salted.join(shared, ["content_hash", "salt"], "left_semi")
     extremes = texts.groupBy("content_hash").agg(F.min("_content").alias("low"), F.max("_content").alias("high"))
     extremes.where("low != high").select("content_hash").write.parquet(f"{run}/collided")
     collided = spark.read.parquet(f"{run}/collided")
@@ -95,5 +99,7 @@ def drop_copies(
     digest = F.unhex(F.sha2(content(F.col(text_col)), 256)).alias("_digest")
     kept = exact_groups(docs.select(id_col, text_col, digest), id_col, text_col, content_hash).where("kept")
     # A struct compares null ids as equal, and keeps the join and the last step on one partitioning.
-    keys = kept.select(F.struct(id_col, "_digest").alias("_key"))
-    return docs.withColumn("_key", F.struct(F.col(id_col), digest)).join(keys, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    keys = kept.select(F.struct(id_col, "_digest").alias("key"))
+    # The rows travel as one column, so that none of their names can clash with the key.
+    keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col), digest).alias("key"))
+    return keyed.join(keys, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
