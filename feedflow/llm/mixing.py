@@ -85,9 +85,10 @@ def mix_sources(
     # Written first, so that Spark knows the table's size when it plans the join.
     repetition_rates(docs, weights, epochs, source_col, text_col).write.parquet(f"{run}/rates")
     rates = spark.read.parquet(f"{run}/rates")
-    draw = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
-    counted = docs.join(rates, docs[source_col].eqNullSafe(rates["_source"])).withColumn("_draw", draw)
-    counted = counted.withColumn("_count", repetitions("_rate", uniform(F.col("_draw")))).where("_count > 0")
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_count").cast("int"))))
-    placed = copies.withColumn("_place", F.xxhash64(F.lit(seed), "_draw", "copy"))
-    return placed.repartition("_place").sortWithinPartitions("_place").select(*[c for c in docs.columns if c != "copy"], "copy")
+    # The rows travel as one column, so that none of their names can clash with those made here.
+    drawn = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("draw"))
+    counted = drawn.join(rates, drawn["source"].eqNullSafe(rates["_source"]))
+    counted = counted.withColumn("count", repetitions("_rate", uniform(F.col("draw")))).where("count > 0")
+    copies = counted.select("row", "draw", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy"))
+    placed = copies.withColumn("place", F.xxhash64(F.lit(seed), "draw", "copy")).repartition("place").sortWithinPartitions("place")
+    return placed.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "copy"], "copy")

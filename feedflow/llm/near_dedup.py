@@ -289,6 +289,7 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     _, classes = classify_texts(docs, id_col, text_col)
     # A struct compares null ids as equal, and keeps the join and the last step on one partitioning.
-    kept = classes.where("copy = class_copy").select(F.struct(F.col("class_id").alias("id"), "copy").alias("_key"))
-    keyed = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), text_key(text_col).alias("copy")))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    kept = classes.where("copy = class_copy").select(F.struct(F.col("class_id").alias("id"), "copy").alias("key"))
+    # The rows travel as one column, so that none of their names can clash with the key.
+    keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col).alias("id"), text_key(text_col).alias("copy")).alias("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -118,5 +118,5 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", reach: int = 200) -> D
             every.append(sorted(base + linked_spans(text, base, reach)))
         return pa.StructArray.from_arrays([packed(plain), packed(every)], names=["base", "every"])
 
-    found = docs.withColumn("_found", F.arrow_udf(scan, f"struct<base: array<{SPAN}>, every: array<{SPAN}>>")(F.col(text_col)))
-    return found.withColumns({"base_spans": F.col("_found.base"), "secret_spans": F.col("_found.every")}).drop("_found")
+    found = F.arrow_udf(scan, f"struct<base: array<{SPAN}>, every: array<{SPAN}>>")(F.col(text_col))
+    return docs.withColumns({"base_spans": found["base"], "secret_spans": found["every"]})

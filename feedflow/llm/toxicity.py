@@ -189,5 +189,5 @@ def score_toxicity(docs: DataFrame, model: ChainModel, text_col: str = "text", l
         spans = pa.StructArray.from_arrays([pa.array(join(x).astype(np.int32)) for x in (starts, ends)], names=["start", "end"])
         return pa.StructArray.from_arrays([pa.array(join(scores)), pa.ListArray.from_arrays(pa.array(offsets), spans)], names=["score", "spans"])
 
-    judged = docs.withColumn("_judged", F.arrow_udf(score, "struct<score: double, spans: array<struct<start: int, end: int>>>")(F.col(text_col)))
-    return judged.withColumns({"toxicity": F.col("_judged.score"), "toxic_spans": F.col("_judged.spans")}).drop("_judged")
+    judged = F.arrow_udf(score, "struct<score: double, spans: array<struct<start: int, end: int>>>")(F.col(text_col))
+    return docs.withColumns({"toxicity": judged["score"], "toxic_spans": judged["spans"]})
