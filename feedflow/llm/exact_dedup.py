@@ -24,8 +24,8 @@ from feedflow.workspace import new_run_dir
 
 #: The characters that do not count when texts are compared.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-#: Parts that the copies of one text are dealt to while they are compared.
-SALTS = 32
+#: A text is frequent if more than one row in this many holds it; its copies are compared in SALTS parts.
+FREQUENT_TEXTS, SALTS = 1_000, 32
 
 
 def content(text: Column) -> Column:
@@ -57,11 +57,15 @@ def exact_groups(
     hashed.select(*columns).write.parquet(f"{run}/rows")
     rows = spark.read.parquet(f"{run}/rows")
 
-    rows.groupBy("content_hash").count().where("count > 1").select("content_hash").write.parquet(f"{run}/shared")
-    # Each scanning task's copies join apart, so that those of a very frequent text do not meet before they are combined.
-    salted = hashed.select("content_hash", "_content", (F.spark_partition_id() % SALTS).alias("salt"))
-    shared = spark.read.parquet(f"{run}/shared").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    texts = salted.join(shared, ["content_hash", "salt"], "left_semi")
+    rows.groupBy("content_hash").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").write.parquet(f"{run}/shared")
+    shared = spark.read.parquet(f"{run}/shared")
+    # The copies of a frequent text are dealt to several tasks, which combine them before they meet.
+    frequent = F.col("copies") > F.lit(rows.count() // FREQUENT_TEXTS)
+    named = shared.where(frequent).select("content_hash", F.lit(SALTS).alias("salts"))  # fewer than FREQUENT_TEXTS rows
+    part = F.spark_partition_id() % F.coalesce("salts", F.lit(1))
+    salted = hashed.join(F.broadcast(named), "content_hash", "left").select("content_hash", "_content", part.alias("salt"))
+    salts = F.sequence(F.lit(0), F.when(frequent, SALTS - 1).otherwise(0))
+    texts = salted.join(shared.select("content_hash", F.explode(salts).alias("salt")), ["content_hash", "salt"], "left_semi")
     extremes = texts.groupBy("content_hash").agg(F.min("_content").alias("low"), F.max("_content").alias("high"))
     extremes.where("low != high").select("content_hash").write.parquet(f"{run}/collided")
     collided = spark.read.parquet(f"{run}/collided")

@@ -72,6 +72,6 @@ def test_columns_keep_their_values_whatever_their_names(spark):
 
 
 def test_copies_of_one_text_are_compared_in_parts(spark):
-    docs = spark.range(2000, numPartitions=40).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "same text").otherwise(F.col("id").cast("string")).alias("text"))
+    docs = spark.range(6000, numPartitions=40).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "same text").otherwise(F.col("id").cast("string")).alias("text"))
     kept = exact_dedup.drop_copies(docs)
-    assert kept.count() == 1001 and kept.where("text = 'same text'").first().doc_id == 0
+    assert kept.count() == 3001 and kept.where("text = 'same text'").first().doc_id == 0
