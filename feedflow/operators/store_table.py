@@ -70,9 +70,10 @@ def merge(spark: SparkSession, table: str, rows: DataFrame, work: str) -> DataFr
     Of `rows` with one key and no place on the topic, the one with the greatest texts counts.
     """
     place = F.struct(*ARRIVAL_ORDER)
-    best = _laid_out(rows).groupBy(*STORE_KEY, "day").agg(F.max_by(F.struct(*TEXTS, *ARRIVAL_ORDER), F.struct(*ARRIVAL_ORDER, *TEXTS)).alias("row"))
+    laid_out = _laid_out(rows)
+    best = laid_out.groupBy(*STORE_KEY, "day").agg(F.max_by(F.struct(*TEXTS, *ARRIVAL_ORDER), F.struct(*ARRIVAL_ORDER, *TEXTS)).alias("row"))
     new = best.select(*STORE_KEY, "day", "row.*")
-    span = new.agg(F.min("day"), F.max("day")).first()
+    span = laid_out.agg(F.min("day"), F.max("day")).first()
     if span[0] is None:
         return spark.createDataFrame([], spark.table(table).schema)
     in_span = F.col("day").between(*span)
