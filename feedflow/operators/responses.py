@@ -11,6 +11,8 @@ A failed or empty request never stops the others: it is a row, not an error.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,11 +115,12 @@ def fetch_summary(status_rows: DataFrame) -> DataFrame:
     )
 
 
-def unnest_messages(answered: DataFrame) -> DataFrame:
+def unnest_messages(answered: DataFrame, more_fields: Sequence[str] = ()) -> DataFrame:
     """One message per article of an `ok` request: the first page_size elements, in order.
 
     `source` is lifted from `source.name` and the category is the requested one.
-    Also carries fetched_at for arrival ordering.
+    Also carries fetched_at for arrival ordering, and those of the article's
+    own fields that `more_fields` names.
     """
     ok = answered.where(F.col("status") == STATUS_OK).select(
         "request_id", "category", "page_size", "fetched_at",
@@ -133,6 +136,7 @@ def unnest_messages(answered: DataFrame) -> DataFrame:
         F.col("article.publishedAt").alias("publishedAt"),
         F.col("article.source.name").alias("source"),
         "fetched_at",
+        *[F.col(f"article.{name}").alias(name) for name in more_fields],
     )
 
 

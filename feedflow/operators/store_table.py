@@ -84,9 +84,20 @@ def merge(spark: SparkSession, table: str, rows: DataFrame, work: str) -> DataFr
     changed = spark.read.schema(spark.table(table).schema).parquet(work)
     touched = changed.where(in_span).select(*PARTITIONS).distinct()
     others = stored.join(touched, PARTITIONS, "left_semi").join(changed, [*STORE_KEY, "day"], "left_anti")
-    merged = others.select(*COLUMNS).unionByName(changed.select(*COLUMNS))
+    replace_partitions(spark, table, others.select(*COLUMNS).unionByName(changed.select(*COLUMNS)))
+    return changed
+
+
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Overwrite the partitions that `rows` belong to, and no others."""
     # Rebalancing gives a small partition one file and spreads a large one over several tasks.
-    balanced = merged.hint("rebalance", *[F.col(c) for c in PARTITIONS]).sortWithinPartitions(*PARTITIONS, "publishedat", "new_id")
+    balanced = rows.select(*COLUMNS).hint("rebalance", *[F.col(c) for c in PARTITIONS]).sortWithinPartitions(*PARTITIONS, "publishedat", "new_id")
     with only_partitions_written(spark):
         balanced.write.insertInto(table, overwrite=True)
-    return changed
+
+
+def clear_partitions(spark: SparkSession, table: str, partitions: DataFrame) -> None:
+    """Overwrite whole partitions with nothing, which takes one statement each."""
+    nothing = "SELECT " + ", ".join(["NULL"] * (len(COLUMNS) - len(PARTITIONS))) + " WHERE false"
+    for row in partitions.select("category", F.col("day").cast("string")).toLocalIterator():
+        spark.sql(f"INSERT OVERWRITE {table} PARTITION (category = :category, day = :day) {nothing}", {"category": row.category, "day": row.day})

@@ -25,6 +25,11 @@ def normalize_title(title: Column) -> Column:
     return F.regexp_replace(collapsed, r"^ | $", "")
 
 
+def telling(normalized: Column) -> Column:
+    """Whether a normalized title says something about its story."""
+    return normalized.isNotNull() & ~normalized.isin(EMPTY_TITLES)
+
+
 def usable_url(url: Column) -> Column:
     return url.isNotNull() & (url != "")
 
@@ -35,7 +40,7 @@ def story_links(accepted_records: DataFrame) -> tuple[DataFrame, DataFrame]:
         "url", normalize_title(F.col("title")).alias("story_title")
     )
     nodes = rows.select("url").distinct()
-    links = rows.where(F.col("story_title").isNotNull() & ~F.col("story_title").isin(EMPTY_TITLES)).distinct()
+    links = rows.where(telling(F.col("story_title"))).distinct()
     return nodes, links
 
 

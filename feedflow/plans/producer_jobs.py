@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from feedflow.functions.decode import json_document, message_from_document
 from feedflow.operators import feed as fd
+from feedflow.operators import polling
 from feedflow.operators import responses as rs
+from feedflow.operators.details import DETAILS, with_details
 from feedflow.plans.ingest_jobs import run_ingest
 from feedflow.schemas import MESSAGE_FIELDS
 from feedflow.sources import headlines
 from feedflow.sources import topic as tp
-from feedflow.sources.tables import read_table, table_path
+from feedflow.sources.tables import read_store, read_table, table_path
 from feedflow.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -39,6 +41,19 @@ def fetch_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.fetch_summary(rs.fetch_status(_answered(spark, tables_dir)))
 
 
+def poll_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many new stories the requests of each category and hour of day bring, and how often a page was too short."""
+    path = os.path.join(new_run_dir(spark, "poll_yield"), "messages")
+    messages = rs.unnest_messages(_answered(spark, tables_dir))
+    messages.select("request_id", "position", "category", "url", "fetched_at").write.parquet(path)
+    return polling.poll_yield(read_table(spark, tables_dir, "headline_requests"), spark.read.parquet(path))
+
+
+def article_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored articles with author, picture and text excerpt from the saved API responses."""
+    return with_details(read_store(spark, tables_dir), rs.unnest_messages(_answered(spark, tables_dir), DETAILS.values()))
+
+
 def report_unhealthy_categories(summary: DataFrame) -> None:
     """Log categories with failed or empty requests.
 

@@ -41,7 +41,8 @@ FROM ({FETCH_STATUS_REPORT_SQL}) GROUP BY category, country
 _MESSAGES_SQL = f"""
 SELECT request_id, CAST(pos AS INTEGER) AS position, category,
        a ->> '$.title' AS title, a ->> '$.description' AS description, a ->> '$.url' AS url,
-       a ->> '$.publishedAt' AS "publishedAt", a ->> '$.source.name' AS source, fetched_at
+       a ->> '$.publishedAt' AS "publishedAt", a ->> '$.source.name' AS source, fetched_at,
+       a ->> '$.author' AS author, a ->> '$.urlToImage' AS image_url, a ->> '$.content' AS content
 FROM (
   SELECT request_id, category, fetched_at, pos, j -> ('$.articles[' || pos || ']') AS a
   FROM (
@@ -99,3 +100,25 @@ SELECT request_id, position, category, title, description, url, "publishedAt", s
          AS value
 FROM ({_MESSAGES_SQL})
 """
+
+# A message is new when none of its category with its url was fetched before it.
+POLL_YIELD_SQL = f"""
+WITH m AS (
+  SELECT *, coalesce(url, '') <> '' AND row_number() OVER (PARTITION BY category, url ORDER BY fetched_at, request_id, position) = 1 AS new
+  FROM ({_MESSAGES_SQL})
+), page AS (SELECT request_id, count(*) AS sent, count(*) FILTER (WHERE new) AS new FROM m GROUP BY request_id)
+SELECT category, hour, requests, messages, new_stories, full_pages, new_stories / requests AS new_per_request FROM (
+  SELECT category, CAST(extract(hour FROM requested_at) AS INTEGER) AS hour, count(*) AS requests,
+         CAST(coalesce(sum(sent), 0) AS BIGINT) AS messages, CAST(coalesce(sum(new), 0) AS BIGINT) AS new_stories,
+         count(*) FILTER (WHERE sent = page_size AND new = sent) AS full_pages
+  FROM headline_requests LEFT JOIN page USING (request_id) GROUP BY ALL
+)
+"""
+
+ARTICLE_DETAILS_SQL = f"""
+SELECT s.*, d.author, d.image_url, d.content, d.fetched_at AS details_at
+FROM news_articles s LEFT JOIN (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, request_id DESC, position DESC) AS rn
+  FROM ({_MESSAGES_SQL}) WHERE url <> ''
+) d ON d.url = s.url AND d.rn = 1
+"""

@@ -14,6 +14,7 @@ from feedflow.functions.decode import parse_published
 from feedflow.functions.ids import url_hash_id
 from feedflow.operators import ingest as ing
 from feedflow.operators import store_table
+from feedflow.operators.archive import archive_old
 from feedflow.operators.repair import DEAD, RECOVERED, repair
 from feedflow.operators.responses import answered_requests, unnest_messages
 from feedflow.operators.store import rejects_dir
@@ -80,6 +81,21 @@ def rejects_reprocess(spark: SparkSession, tables_dir: str, table: str | None =
     return repaired
 
 
+def store_archive(spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-16T00:00:00Z", store: str | None = None, archive: str | None = None) -> DataFrame:
+    """Move old articles to an archive table; returns the rows of both tables, with `archived` for those of the archive.
+
+    Without `store`, a new store begins with the stored articles.
+    """
+    work = new_run_dir(spark, "store_archive")
+    if store is None:
+        store = new_store(spark, "store_archive")
+        store_table.merge(spark, store, read_store(spark, tables_dir), os.path.join(work, "seed"))
+    archive = archive or new_store(spark, "archive")
+    archive_old(spark, store, archive, cutoff, os.path.join(work, "archive"))
+    kept, moved = (store_table.read(spark, table) for table in (store, archive))
+    return kept.withColumn("archived", F.lit(False)).unionByName(moved.withColumn("archived", F.lit(True)))
+
+
 def delivery_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every story got lost on its way from the API responses over the topic to the store."""
     answered = answered_requests(read_table(spark, tables_dir, "headline_requests"), read_table(spark, tables_dir, "api_responses"))

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the store jobs, used by the tests."""
 
+from feedflow.plans.feed_sql import LATEST_FEED_SQL
 from feedflow.plans.ingest_sql import _KEPT_ROWS_SQL, _PUBLISHED, DECODED_TOPIC_SQL
 from feedflow.plans.producer_sql import _MESSAGES_SQL
 
@@ -76,3 +77,8 @@ SELECT category, publishedat, new_id, title, description, url, source FROM (
   )
 ) WHERE rn = 1
 """
+
+STORE_ARCHIVE_SQL = f"""
+SELECT s.*, max(s.publishedat) OVER (PARTITION BY s.category, s.url) < TIMESTAMPTZ '2026-03-16 00:00:00+00' AND f.category IS NULL AS archived
+FROM news_articles s LEFT JOIN ({LATEST_FEED_SQL}) f ON f.category = s.category AND f.url IS NOT DISTINCT FROM s.url
+"""

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedflow.operators import digest as dg
 from feedflow.operators import feed as fd
 from feedflow.operators import ingest as ing
 from feedflow.operators import related as rel
@@ -16,9 +17,8 @@ from feedflow.sources.tables import read_store
 from feedflow.workspace import new_run_dir
 
 
-def story_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group urls that carry the same story, linked through shared normalized titles."""
-    nodes, links = st.story_links(ing.accepted(staged_topic(spark, tables_dir, "story_link_components")))
+def _components(spark: SparkSession, accepted_records: DataFrame) -> DataFrame:
+    nodes, links = st.story_links(accepted_records)
     run_dir = new_run_dir(spark, "story_link_components")
     nodes.write.parquet(os.path.join(run_dir, "nodes"))
     links.write.parquet(os.path.join(run_dir, "links"))
@@ -29,6 +29,17 @@ def story_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def story_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group urls that carry the same story, linked through shared normalized titles."""
+    return _components(spark, ing.accepted(staged_topic(spark, tables_dir, "story_link_components")))
+
+
+def daily_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newsletter: each day's ten biggest stories over all categories, each listed once."""
+    records = ing.accepted(staged_topic(spark, tables_dir, "daily_digest"))
+    return dg.daily_digest(records, _components(spark, records))
+
+
 def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of stored urls whose latest titles are nearly the same (Jaccard >= 0.8)."""
     return st.near_duplicates(st.latest_titles(read_store(spark, tables_dir)))

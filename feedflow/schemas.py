@@ -74,6 +74,9 @@ API_ARTICLE = T.StructType(
         T.StructField("url", T.StringType()),
         T.StructField("publishedAt", T.StringType()),
         T.StructField("source", T.StructType([T.StructField("name", T.StringType())])),
+        T.StructField("author", T.StringType()),
+        T.StructField("urlToImage", T.StringType()),
+        T.StructField("content", T.StringType()),
     ]
 )
 API_BODY = T.StructType([T.StructField("articles", T.ArrayType(API_ARTICLE))])

@@ -5,10 +5,11 @@ from __future__ import annotations
 import itertools
 from collections import defaultdict
 
+from helpers import assert_same_rows
 
 from feedflow.operators import ingest as ing
 from feedflow.operators import stories as st
-from feedflow.plans import story_jobs
+from feedflow.plans import story_jobs, story_sql
 from feedflow.sources.tables import read_store, read_topic
 
 
@@ -111,3 +112,9 @@ def test_a_long_chain_of_titles_is_one_component(spark, tmp_path):
     got = st.link_components(nodes, links, str(tmp_path / "labels")).collect()
     assert {(r.component, r.size) for r in got} == {("u000", n)}
     assert len(list((tmp_path / "labels").iterdir())) < 20
+
+
+def test_digest_matches_sql(spark, tables):
+    digest = story_jobs.daily_digest(spark, tables)
+    assert assert_same_rows(digest, story_sql.DAILY_DIGEST_SQL, tables) > 0
+    assert digest.groupBy("day", "story").count().where("count > 1").isEmpty()
