@@ -165,11 +165,10 @@ def build_index(vectors: DataFrame, path: str, keep: int, shard_nodes: int = 16_
     nodes.write.parquet(f"{path}/nodes")
     nodes = vectors.sparkSession.read.parquet(f"{path}/nodes")
     shards = max(1, -(-nodes.count() // shard_nodes))
-    longest = nodes.select(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x).alias("n")).agg(F.max("n")).first()[0] or 1.0
 
     def build(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("place", kind="stable", ignore_index=True)
-        graph = build_graph(equally_long(np.stack(frame["vector"]), longest))
+        graph = build_graph(equally_long(np.stack(frame["vector"])))
         links = [[level[i].astype(np.int32) for level in graph.levels if i < len(level) - 1] for i in range(len(frame))]
         return frame.assign(node=np.arange(len(frame)), links=links)[["dims", "shard", "node", "members", "vector", "links"]]
 
@@ -178,8 +177,13 @@ def build_index(vectors: DataFrame, path: str, keep: int, shard_nodes: int = 16_
     return vectors.sparkSession.read.parquet(f"{path}/graphs")
 
 
-def equally_long(vectors: np.ndarray, longest: float) -> np.ndarray:
-    """Single-precision vectors with a last coordinate that brings all to squared length 1, and a zero row for -1."""
+def equally_long(vectors: np.ndarray) -> np.ndarray:
+    """Single-precision vectors with a last coordinate that brings all to the length of the longest, which becomes 1.
+
+    They are scaled first, so that no square of a component overflows.
+    """
+    vectors = vectors / np.abs(vectors).max()
+    longest = (vectors**2).sum(axis=1).max()
     rest = np.sqrt(np.maximum(0, longest - (vectors**2).sum(axis=1)))
     return (np.column_stack((vectors, rest)) / np.sqrt(longest)).astype(np.float32)
 
@@ -206,12 +210,12 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, block: int = 8_19
         for level in range(depth.max()):
             rows = [links[level] for links in nodes["links"][depth > level]]
             levels.append(np.vstack([*rows, np.full_like(rows[0], -1)]))
-        graph = Graph(equally_long(exact, (exact**2).sum(axis=1).max()), levels)
+        graph = Graph(equally_long(exact), levels)
         wanted = np.stack(asked["vector"])
         out = []
         for low in range(0, len(wanted), WALKS):
             part = wanted[low : low + WALKS]
-            unit = np.column_stack((part, np.zeros(len(part)))).astype(np.float32)
+            unit = np.column_stack((part / np.abs(part).max(axis=1, keepdims=True), np.zeros(len(part)))).astype(np.float32)
             found, _ = graph.search(unit, max(width, k + 1))
             query, place = np.nonzero(found >= 0)
             node = found[query, place]

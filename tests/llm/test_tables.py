@@ -84,6 +84,15 @@ def test_vector_search_recalls_the_nearest(spark):
     assert not {3000, 3001, 3002, 3003} & {r.vec_id for r in found}
 
 
+def test_vectors_of_any_size_are_found(spark):
+    for size in (1e200, 1e-200, 1e-30, 1.0):
+        rows = [(0, [size, 0.0]), (1, [size, size]), (2, [-size, size]), (3, [2 * size, 1.0])]
+        df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        found = vector_search.nearest_vectors(df, df.where("vec_id = 0"), 5).orderBy("rank").collect()
+        assert sorted(r.vec_id for r in found) == [1, 2, 3]
+        assert {r.vec_id: r.score for r in found} == {i: size * v[0] for i, v in rows[1:]}
+
+
 def test_poisson_counts_follow_the_distribution():
     for rate in (0.3, 4.0, 900.0):
         chance = (np.arange(20_000) + 0.5) / 20_000
