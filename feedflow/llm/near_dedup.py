@@ -35,15 +35,19 @@ from feedflow.llm.text_arrays import SPACE, U64, TextBatch, batches, mix, spread
 from feedflow.workspace import new_run_dir
 
 SHINGLE_WORDS = 5
-#: 25 bands of 5 places: a pair at similarity 0.8 shares no band with probability 5e-5.
-BANDS, BAND_PLACES = 25, 5
-PLACES = BANDS * BAND_PLACES
+#: Places of a signature, and how likely a pair just as similar as asked for may share no band of them.
+PLACES, MISSED = 125, 1e-4
 #: What a tile of a bucket holds at most, in characters; each text counts as TEXT_COST characters more.
 TILE_CHARS, TEXT_COST = 4_000_000, 2_000
 #: Bits of a shingle's hash; the text's number in its batch stands above them.
 HASH_BITS = U64(44)
 
 
+def band_places(threshold: float) -> int:
+    """Places in a band: as many as keep the loss at similarity `threshold` below MISSED (5 at 0.8, which loses 5e-5)."""
+    return max([1, *(n for n in range(2, PLACES) if (1 - threshold**n) ** (PLACES // n) <= MISSED)])
+
+
 def shingle_bag(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys (text index above the shingle's hash) and how often each occurs."""
     batch = TextBatch(texts, fold_case=True)
@@ -164,6 +168,7 @@ def links_across(members: pa.Table) -> pa.Table:
     node, label, part = (members[c].to_numpy()[order] for c in ("node", "label", "part"))
     places = members["places"].combine_chunks().flatten().to_numpy().reshape(-1, PLACES)[order]
     band, threshold = (members[c][0].as_py() for c in ("band", "threshold"))
+    width = band_places(threshold)
     two_parts = part.min() < part.max()
     # In many small tiles, every pair has met in an earlier band.
     shingles = cache(lambda: SharedShingles(members["text"][i].as_py() for i in order.tolist()))
@@ -171,8 +176,8 @@ def links_across(members: pa.Table) -> pa.Table:
     for i in range(len(node) - 1):
         others = i + 1 + np.flatnonzero((label[i + 1 :] != label[i]) & ((part[i + 1 :] != part[i]) | (not two_parts)))
         # A pair may share several bands; the first stands for all.
-        earlier = places[others, : band * BAND_PLACES] == places[i, : band * BAND_PLACES]
-        others = others[~earlier.reshape(len(others), band, BAND_PLACES).all(axis=2).any(axis=1)]
+        earlier = places[others, : band * width] == places[i, : band * width]
+        others = others[~earlier.reshape(len(others), band, width).all(axis=2).any(axis=1)]
         if len(others):
             near = others[shingles().similarity(i)[others] >= threshold]
             found += [(node[i], node[near[j]]) for j in np.unique(label[near], return_index=True)[1]]
@@ -180,9 +185,9 @@ def links_across(members: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def band_keys(places: Column) -> Column:
-    """A hash of each band of a signature and its number."""
-    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice(places, i * BAND_PLACES + 1, BAND_PLACES)))
+def band_keys(places: Column, width: int) -> Column:
+    """A hash of each band of `width` places of a signature and its number."""
+    return F.transform(F.sequence(F.lit(0), F.lit(PLACES // width - 1)), lambda i: F.xxhash64(i, F.slice(places, i * width + 1, width)))
 
 
 def label_groups(links: DataFrame, path: str) -> DataFrame:
@@ -236,7 +241,7 @@ def classify_texts(docs: DataFrame, id_col: str, text_col: str, threshold: float
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     with_words = nodes.where(F.exists("places", lambda p: p != -1))
-    entries = with_words.select("node", F.posexplode(band_keys(F.col("places"))).alias("band", "bucket"))
+    entries = with_words.select("node", F.posexplode(band_keys(F.col("places"), band_places(threshold))).alias("band", "bucket"))
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(entries.join(sizes, "bucket"), "members")
     central = members.groupBy("node").agg(F.sum("size").alias("company"))

@@ -100,7 +100,7 @@ def test_tiles_link_groups_across_parts():
     base = [str(rng.randrange(500)) for _ in range(200)]
     texts = [" ".join(base), edited(base, 2, rng), " ".join(reversed(base))]
     places = near_dedup.bag_signatures(texts)
-    band = int((places[0] == places[1]).reshape(near_dedup.BANDS, -1).all(axis=1).argmax())
+    band = int((places[0] == places[1]).reshape(-1, near_dedup.band_places(0.8)).all(axis=1).argmax())
     columns = {"node": [1, 2, 3], "label": [1, 2, 3], "part": [0, 1, 1], "places": places.tolist(), "text": texts}
     members = pa.table(columns | {"band": [band] * 3, "threshold": [0.8] * 3})
     links = near_dedup.links_across(members)
@@ -116,7 +116,17 @@ def test_tiles_compare_every_pair_however_few_places_agree():
     shingles = near_dedup.SharedShingles(texts)
     assert all(abs(shingles.similarity(i)[j] - exact[i][j]) < 1e-9 for j in range(3) for i in range(j))
     places = np.arange(2 * near_dedup.PLACES, dtype=np.int32).reshape(2, -1)
-    places[1, : near_dedup.BAND_PLACES] = places[0, : near_dedup.BAND_PLACES]
+    places[1, : near_dedup.band_places(0.8)] = places[0, : near_dedup.band_places(0.8)]
     columns = {"node": [1, 2], "label": [1, 2], "part": [0, 0], "places": places.tolist(), "text": texts[:2], "band": [0, 0]}
     links = near_dedup.links_across(pa.table(columns | {"threshold": [0.8] * 2}))
     assert [set(x.values()) for x in links.to_pylist()] == [{1, 2}]
+
+
+def test_bands_follow_the_similarity_asked_for(spark):
+    assert [near_dedup.band_places(t) for t in (0.0, 0.8, 1.0)] == [1, 5, near_dedup.PLACES - 1]
+    words = [[f"{topic}.{i}" for i in range(104)] for topic in range(200)]
+    # 60 of 100 shingles stay: a similarity of 0.43 that bands for 0.8 would mostly miss.
+    pairs = [" ".join(w) for w in words] + [" ".join(w[:64] + [f"{w[0]}x{i}" for i in range(40)]) for w in words]
+    docs = spark.createDataFrame(list(enumerate(pairs)), "doc_id long, text string")
+    found = near_dedup.near_groups(docs, threshold=0.42).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i % 200 for i in range(400)}
