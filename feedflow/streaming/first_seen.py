@@ -4,15 +4,15 @@ A record is kept when no earlier accepted record with the same url arrived
 at most `horizon` seconds before it. The state per url is the arrival time
 of its latest record, so a url seen again after a longer gap is kept again.
 
-Records are grouped by url in each micro-batch, and `applyInPandasWithState`
-hands each group over in Arrow batches; the decision is sequential within a
-url, which no built-in operator expresses. Records that follow each other
-within the horizon form a chain, of which only the first can be kept, so a
-group is folded to its chains batch by batch and a hot url needs no more
-memory than a rare one. The state is checkpointed, so a restart gives the
-same result. Decisions are exact when the source delivers each url's records
-in arrival order across micro-batches, as a single-partition topic or an
-arrival-ordered topic folder does.
+Records are grouped by buckets of urls in each micro-batch, and
+`applyInPandasWithState` hands each group over in Arrow batches; the decision
+is sequential within a url, which no built-in operator expresses. Records of a
+url that follow each other within the horizon form a chain, of which only the
+first can be kept, so a group is folded to its chains batch by batch and a hot
+url needs no more memory than a rare one. The state is checkpointed, so a
+restart gives the same result. Decisions are exact when the source delivers
+each url's records in arrival order across micro-batches, as a single-partition
+topic or an arrival-ordered topic folder does.
 
 Times cross into Python as microseconds, since publication dates may lie
 outside what pandas can hold.
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedflow.operators import ingest as ing
+from feedflow.streaming.buckets import bucket
 
 HORIZON_SECONDS = 86_400
 
@@ -43,20 +45,25 @@ OUTPUT = T.StructType(
         T.StructField("published_ts", T.TimestampType()),
     ]
 )
-STATE = T.StructType([T.StructField("last_micros", T.LongType())])
+# Of every url in the bucket.
+STATE = T.StructType([T.StructField("last_micros", T.MapType(T.StringType(), T.LongType()))])
 TIMES = [f.name for f in OUTPUT.fields if isinstance(f.dataType, T.TimestampType)]
 IN_MICROS = T.StructType([T.StructField(f.name, T.LongType()) if f.name in TIMES else f for f in OUTPUT.fields])
 
 
-def chains(records: pd.DataFrame, horizon_micros: int) -> pd.DataFrame:
+def chains(records: pd.DataFrame, horizon_micros: int, key: str | None = None) -> pd.DataFrame:
     """The first record of each chain, with `last`, the latest arrival of the chain.
 
-    `records` may themselves be first records of chains found before.
+    Records that differ in the column `key` are never in one chain. `records`
+    may themselves be first records of chains found before.
     """
-    ordered = records.sort_values(["arrived_at", "partition_no", "offset_no"], kind="stable", ignore_index=True)
-    reached = ordered["last"].cummax()
-    begins = ~(ordered["arrived_at"] - reached.shift() <= horizon_micros)
-    return ordered[begins].assign(last=reached.groupby(begins.cumsum()).last().to_numpy())
+    keys = np.zeros(len(records), dtype=int) if key is None else pd.factorize(records[key])[0]
+    order = np.lexsort([records["offset_no"], records["partition_no"], records["arrived_at"], keys])
+    ordered, keys = records.iloc[order], keys[order]
+    reached = ordered["last"].groupby(keys).cummax().to_numpy()
+    begins = np.ones(len(records), dtype=bool)
+    begins[1:] = (keys[1:] != keys[:-1]) | (ordered["arrived_at"].to_numpy()[1:] - reached[:-1] > horizon_micros)
+    return ordered[begins].assign(last=reached[np.append(begins[1:], True)])
 
 
 def _keep_first_seen(horizon_micros: int):
@@ -64,14 +71,15 @@ def _keep_first_seen(horizon_micros: int):
         found = None
         for batch in batches:
             batch = batch.assign(last=batch["arrived_at"])
-            found = chains(batch if found is None else pd.concat([found, batch]), horizon_micros)
-        before = state.get[0] if state.exists else None
-        latest = int(found["last"].max())
-        if before is not None:
-            # A chain that goes on from an earlier micro-batch has been passed on already.
-            found = found[found["arrived_at"] - before > horizon_micros]
-        state.update((latest if before is None else max(before, latest),))
-        yield found[IN_MICROS.fieldNames()]
+            found = chains(batch if found is None else pd.concat([found, batch]), horizon_micros, "url")
+        seen = state.get[0] if state.exists else {}
+        urls = found["url"].tolist()
+        # A chain that goes on from an earlier micro-batch has been passed on already.
+        passed = [url not in seen or arrived - seen[url] > horizon_micros for url, arrived in zip(urls, found["arrived_at"].tolist())]
+        for url, last in zip(urls, found["last"].tolist()):
+            seen[url] = max(last, seen.get(url, last))
+        state.update((seen,))
+        yield found.loc[passed, IN_MICROS.fieldNames()]
 
     return step
 
@@ -82,7 +90,7 @@ def first_seen(records: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> Da
     candidates = decoded.where(F.col("url").isNotNull() & (F.col("url") != "")).select(
         *[F.unix_micros(c).alias(c) if c in TIMES else F.col(c) for c in OUTPUT.fieldNames()]
     )
-    kept = candidates.groupBy("url").applyInPandasWithState(
+    kept = candidates.withColumn("bucket", bucket("url")).groupBy("bucket").applyInPandasWithState(
         _keep_first_seen(horizon_seconds * 1_000_000),
         outputStructType=IN_MICROS,
         stateStructType=STATE,

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from feedflow.sources.topic import TOPIC_FOLDER_RECORD, read_topic_folder_stream
+from feedflow.streaming import buckets
 from feedflow.streaming.first_seen import chains, first_seen
 
 
@@ -44,3 +46,26 @@ def test_far_off_dates_pass_and_a_restart_remembers_urls(spark, tmp_path):
     first = run([(0, 0, "a", "9999-12-31T00:00:00Z"), (1, 1, "a", "2026-03-01T00:00:00Z"), (2, 1, "b", "1500-01-01T00:00:00Z")])
     assert first == {0: "9999-12-31 00:00:00", 2: "1500-01-01 00:00:00"}
     assert set(run([(3, 20, "a", "2026-03-01T00:00:00Z"), (4, 50, "b", "2026-03-01T00:00:00Z")])) == {0, 2, 4}
+
+
+def test_many_urls_share_few_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKETS", 3)
+    folder, out, checkpoint = (str(tmp_path / p) for p in ("topic", "out", "checkpoint"))
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rng = random.Random(5)
+    # Arrivals made up for this test: (hour, url).
+    arrivals = sorted((rng.randrange(400), f"u{rng.randrange(40)}") for _ in range(600))
+    rows, kept, last = [], set(), {}
+    for n, (hour, url) in enumerate(arrivals):
+        if url not in last or hour - last[url] > 24:
+            kept.add(n)
+        last[url] = hour
+        value = json.dumps({"title": "t", "url": url, "publishedAt": "2026-03-01", "source": "s", "category": "general"})
+        rows.append((0, n, start + dt.timedelta(hours=hour), 0, "news", None, value.encode(), None, None))
+    for part in (rows[:300], rows[300:]):
+        spark.createDataFrame(part, TOPIC_FOLDER_RECORD).write.mode("append").parquet(folder)
+        writer = first_seen(read_topic_folder_stream(spark, folder)).writeStream.format("parquet")
+        query = writer.option("path", out).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+    assert sorted(r.offset_no for r in spark.read.parquet(out).collect()) == sorted(kept)
